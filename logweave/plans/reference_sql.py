@@ -1,0 +1,7 @@
+"""DuckDB statements that state what some queries return, for testing them.
+
+Each statement runs over the raw tables registered as views under their own
+names (``hit_lines``, ``request_lines``, ``ip_ranges``, ``blocked_addresses``).
+"""
+
+ORACLES: dict[str, str] = {}
