@@ -2,6 +2,393 @@
 
 Each statement runs over the raw tables registered as views under their own
 names (``hit_lines``, ``request_lines``, ``ip_ranges``, ``blocked_addresses``).
+They are written independently of the Spark plans: plain joins, aggregates and
+windows in another engine, so a shared mistake is unlikely.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _log_ms(t: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,15}}') THEN CAST({t} AS BIGINT) "
+        f"ELSE epoch_ms(try_strptime(split_part({t}, ' ', 1), '%d/%b/%Y:%H:%M:%S')) END"
+    )
+
+
+def _unknown(expr: str) -> str:
+    return f"CASE WHEN {expr} IN ('', '-') THEN NULL ELSE {expr} END"
+
+
+def _first_hop(ip: str) -> str:
+    return f"CASE WHEN split_part({ip}, ',', 1) = '-' THEN NULL ELSE split_part({ip}, ',', 1) END"
+
+
+def _ipv4(ip: str) -> str:
+    parts = [f"CAST(split_part({ip}, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+    ok = " AND ".join(f"{p} <= 255" for p in parts)
+    return (
+        f"CASE WHEN regexp_full_match({ip}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}') "
+        f"THEN CASE WHEN {ok} THEN {parts[0]} * 16777216 + {parts[1]} * 65536 + {parts[2]} * 256 + {parts[3]} END END"
+    )
+
+
+# Tracker key and column name pairs read by the statements below.
+_KEYS = [
+    ("unique", "visitor_id"),
+    ("userid", "member_id"),
+    ("remoteIP", "remote_ip"),
+    ("logTime", "log_time"),
+    ("uri", "uri"),
+    ("status", "status"),
+    ("responseTime", "response_time"),
+    ("referer", "referer"),
+    ("os", "os"),
+    ("manufacturer", "manufacturer"),
+    ("networkType", "network_type"),
+    ("appVersion", "app_version"),
+    ("userSession", "user_session"),
+]
+
+_HIT_FIELDS = ",\n  ".join(
+    _unknown(f"json_extract_string(t, '$.\"{k}\"')") + f" AS {c}" for k, c in _KEYS
+)
+
+HITS = rf"""
+raw AS (SELECT DISTINCT log_file, line_no, received_at, value FROM hit_lines),
+trimmed AS (SELECT log_file, line_no, received_at,
+                   regexp_replace(value, '^\s+|\s+$', '', 'g') AS t FROM raw),
+obj AS (SELECT * FROM trimmed
+        WHERE starts_with(t, '{{') AND ends_with(t, '}}') AND json_valid(t)
+          AND json_type(t) = 'OBJECT'),
+hits AS (SELECT log_file, line_no, received_at,
+  {_HIT_FIELDS}
+  FROM obj),
+timed AS (SELECT *, {_log_ms('log_time')} AS log_ms, {_first_hop('remote_ip')} AS client_ip FROM hits)
+"""
+
+CLF = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)'
+
+REQUESTS = f"""
+rl AS (SELECT DISTINCT log_file, line_no, value FROM request_lines),
+req AS (SELECT log_file, line_no,
+    regexp_extract(value, '{CLF}', 1) AS host,
+    regexp_extract(value, '{CLF}', 4) AS server_time,
+    regexp_extract(value, '{CLF}', 6) AS endpoint,
+    CAST(regexp_extract(value, '{CLF}', 8) AS INTEGER) AS response_code,
+    TRY_CAST(regexp_extract(value, '{CLF}', 9) AS BIGINT) AS content_size
+  FROM rl WHERE regexp_matches(value, '{CLF}')),
+reqt AS (SELECT *, epoch_ms(try_strptime(server_time, '%d/%b/%Y:%H:%M:%S %z')) AS req_ms FROM req)
+"""
+
+BLOCKED = r"""
+app_block AS (SELECT DISTINCT regexp_replace(address, '^\s+|\s+$', '', 'g') AS address
+              FROM blocked_addresses WHERE list_name = 'app'),
+web_block AS (SELECT DISTINCT lower(regexp_replace(address, '^\s+|\s+$', '', 'g')) AS address
+              FROM blocked_addresses WHERE list_name = 'web')
+"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",\n".join(p.strip() for p in parts) + "\n"
+
+
+ORACLES: dict[str, str] = {
+    "content_size_stats": _with(REQUESTS)
+    + """SELECT CAST(sum(content_size) AS BIGINT) AS total_size, count(content_size) AS hits,
+       sum(content_size) / count(content_size) AS avg_size, min(content_size) AS min_size,
+       max(content_size) AS max_size FROM req""",
+    "response_code_counts": _with(REQUESTS)
+    + "SELECT response_code, count(*) AS hits FROM req GROUP BY response_code",
+    "endpoint_counts": _with(REQUESTS) + "SELECT endpoint, count(*) AS hits FROM req GROUP BY endpoint",
+    "exclude_blocked_hosts": _with(REQUESTS, BLOCKED)
+    + "SELECT log_file, line_no, host FROM req WHERE lower(host) NOT IN (SELECT address FROM web_block)",
+    "frequent_hosts": _with(REQUESTS, BLOCKED)
+    + """SELECT host, count(*) AS hits FROM req WHERE lower(host) NOT IN (SELECT address FROM web_block)
+       GROUP BY host HAVING count(*) > 10""",
+    "top_endpoints": _with(REQUESTS)
+    + """SELECT CAST(row_number() OVER (ORDER BY hits DESC, endpoint) AS INTEGER) AS rank, endpoint, hits
+       FROM (SELECT endpoint, count(*) AS hits FROM req GROUP BY endpoint)
+       QUALIFY rank <= 10""",
+    "rejected_request_lines": f"""SELECT DISTINCT log_file, line_no, value FROM request_lines
+       WHERE NOT regexp_matches(value, '{CLF}')""",
+    "top_endpoints_by_day": _with(REQUESTS)
+    + """SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY hits DESC, endpoint) AS INTEGER) AS rank,
+              endpoint, hits
+       FROM (SELECT CAST(epoch_ms(req_ms) AS DATE) AS day, endpoint, count(*) AS hits
+             FROM reqt WHERE req_ms IS NOT NULL GROUP BY ALL)
+       QUALIFY rank <= 10""",
+    "hourly_bytes_served": _with(REQUESTS)
+    + """SELECT epoch_ms(req_ms - req_ms % 3600000) AS hour, count(*) AS requests,
+              CAST(sum(content_size) AS BIGINT) AS bytes,
+              count(*) FILTER (WHERE response_code >= 400) AS errors,
+              count(*) FILTER (WHERE response_code >= 400) / count(*) AS error_share
+       FROM reqt WHERE req_ms IS NOT NULL GROUP BY 1""",
+    "add_client_ip": _with(HITS) + "SELECT log_file, line_no, remote_ip, client_ip FROM timed",
+    "normalize_log_time": _with(HITS) + "SELECT log_file, line_no, log_time, log_ms FROM timed",
+    "drop_unknown_time": _with(HITS) + "SELECT log_file, line_no, log_time FROM hits WHERE log_time IS NOT NULL",
+    "drop_static_assets": _with(HITS)
+    + r"""SELECT log_file, line_no, uri FROM hits
+       WHERE uri IS NULL OR NOT regexp_matches(lower(uri), '(\.jpg|\.png|\.gif|\.js|\.css|\.json|\.ttf)$')""",
+    "drop_static_assets_as_written": _with(HITS)
+    + """SELECT log_file, line_no, uri FROM hits
+       WHERE uri IS NULL OR NOT (ends_with('.jpg', lower(uri)) OR ends_with('.png', lower(uri))
+          OR ends_with('.gif', lower(uri)) OR ends_with('.js', lower(uri)) OR ends_with('.css', lower(uri))
+          OR ends_with('.json', lower(uri)) OR ends_with('.ttf', lower(uri)))""",
+    "drop_blocked_ips": _with(HITS, BLOCKED)
+    + """SELECT log_file, line_no, remote_ip FROM hits
+       WHERE remote_ip IS NULL OR remote_ip NOT IN (SELECT address FROM app_block)""",
+    "add_log_hour": _with(HITS)
+    + "SELECT log_file, line_no, log_ms, strftime(epoch_ms(log_ms), '%Y-%m-%d %H') AS log_hour FROM timed",
+    "hourly_traffic": _with(HITS)
+    + """SELECT epoch_ms(log_ms - log_ms % 3600000) AS hour, count(*) AS hits,
+              count(DISTINCT visitor_id) AS visitors, count(*) FILTER (WHERE visitor_id IS NULL) AS anonymous_hits,
+              count(DISTINCT member_id) AS members
+       FROM timed WHERE log_ms IS NOT NULL GROUP BY 1""",
+    "daily_unique_visitors": _with(HITS)
+    + """SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
+              count(DISTINCT member_id) AS members, count(DISTINCT client_ip) AS client_ips
+       FROM timed WHERE log_ms IS NOT NULL GROUP BY 1""",
+    "device_mix": _with(HITS)
+    + """SELECT os, manufacturer, network_type, count(*) AS hits, count(DISTINCT visitor_id) AS visitors
+       FROM hits GROUP BY ALL""",
+    "referer_hosts": _with(HITS)
+    + r"""SELECT referer_host, count(*) AS hits, count(DISTINCT visitor_id) AS visitors FROM (
+         SELECT lower(regexp_extract(substr(referer, strpos(referer, '://') + 3), '^([^/?#:]*)', 1)) AS referer_host,
+                visitor_id FROM hits WHERE strpos(referer, '://') > 0)
+       GROUP BY ALL""",
+    "error_rate_by_endpoint": _with(HITS)
+    + """SELECT split_part(uri, '?', 1) AS path, count(*) AS hits,
+              count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400) AS errors,
+              count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400) / count(*) AS error_rate
+       FROM hits WHERE uri IS NOT NULL GROUP BY 1""",
+    "tag_first_access": _with(HITS)
+    + """, firsts AS (SELECT visitor_id, arg_min((log_file, line_no), (log_ms, log_file, line_no)) AS k
+                      FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL GROUP BY visitor_id)
+       SELECT t.log_file, t.line_no, t.visitor_id, t.log_ms,
+              CASE WHEN f.k IS NOT NULL THEN 1 ELSE 0 END AS first_access
+       FROM timed t LEFT JOIN firsts f ON f.visitor_id = t.visitor_id AND f.k = (t.log_file, t.line_no)
+       WHERE t.log_ms IS NOT NULL""",
+    "backfill_member_ids": _with(HITS)
+    + """, known AS (SELECT visitor_id, arg_min(member_id, (log_ms, log_file, line_no)) AS m
+                     FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND member_id IS NOT NULL
+                     GROUP BY visitor_id)
+       SELECT t.log_file, t.line_no, t.visitor_id, coalesce(t.member_id, k.m) AS member_id,
+              (t.member_id IS NULL AND k.m IS NOT NULL) AS filled
+       FROM timed t LEFT JOIN known k ON k.visitor_id = t.visitor_id WHERE t.log_ms IS NOT NULL""",
+    "visitor_timeline": _with(HITS)
+    + """SELECT log_file, line_no, visitor_id, log_ms,
+              CASE WHEN visitor_id IS NOT NULL THEN row_number() OVER w END AS hit_no,
+              CASE WHEN visitor_id IS NOT NULL THEN log_ms - lag(log_ms) OVER w END AS gap_ms
+       FROM timed WHERE log_ms IS NOT NULL
+       WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no)""",
+    "sessionize_visitors": _with(HITS)
+    + """, g AS (SELECT log_file, line_no, visitor_id, log_ms,
+                  CASE WHEN lag(log_ms) OVER w IS NULL OR log_ms - lag(log_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+                FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL
+                WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no))
+       SELECT log_file, line_no, visitor_id, log_ms,
+              CAST(sum(s) OVER (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no) AS INTEGER) AS session_no
+       FROM g""",
+    "static_asset_share": _with(HITS)
+    + """, s(suffix) AS (VALUES ('.jpg'), ('.png'), ('.gif'), ('.js'), ('.css'), ('.json'), ('.ttf'))
+       SELECT s.suffix, count(h.line_no) AS hits, count(h.line_no) / (SELECT count(*) FROM hits) AS share
+       FROM s LEFT JOIN hits h ON ends_with(lower(h.uri), s.suffix) GROUP BY s.suffix""",
+    "lateness_report": _with(HITS)
+    + """, b(bucket, lo, hi) AS (VALUES ('future', NULL, 0), ('under_1h', 0, 3600000),
+            ('1h_to_6h', 3600000, 21600000), ('6h_to_24h', 21600000, 86400000), ('over_24h', 86400000, NULL)),
+       l AS (SELECT epoch_ms(received_at) - log_ms AS late FROM timed WHERE log_ms IS NOT NULL)
+       SELECT b.bucket, count(l.late) AS hits, count(l.late) / (SELECT count(*) FROM l) AS share,
+              max(l.late) AS max_lateness_ms
+       FROM b LEFT JOIN l ON (b.lo IS NULL OR l.late >= b.lo) AND (b.hi IS NULL OR l.late < b.hi)
+       GROUP BY b.bucket""",
+    "dedupe_redelivered_lines": """SELECT log_file, line_no, any_value(received_at) AS received_at,
+       any_value(value) AS value, count(*) AS copies FROM hit_lines GROUP BY log_file, line_no""",
+    "normalize_city_names": """SELECT range_id, province, city AS city_raw,
+       CASE WHEN ends_with(city, '市') THEN substr(city, 1, length(city) - 1) ELSE city END AS city FROM ip_ranges""",
+    "ip_range_overlaps": """SELECT a.range_id AS range_id_a, b.range_id AS range_id_b,
+       greatest(a.ip_start, b.ip_start) AS overlap_start, least(a.ip_end, b.ip_end) AS overlap_end,
+       least(a.ip_end, b.ip_end) - greatest(a.ip_start, b.ip_start) + 1 AS addresses
+       FROM ip_ranges a JOIN ip_ranges b ON a.range_id < b.range_id
+        AND a.ip_start <= a.ip_end AND b.ip_start <= b.ip_end
+        AND a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end""",
+    "new_vs_returning_daily": _with(HITS)
+    + """, d AS (SELECT DISTINCT visitor_id, CAST(epoch_ms(log_ms) AS DATE) AS day FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL),
+       f AS (SELECT visitor_id, min(day) AS first_day FROM d GROUP BY visitor_id)
+       SELECT d.day, count(*) FILTER (WHERE d.day = f.first_day) AS new_visitors,
+              count(*) FILTER (WHERE d.day > f.first_day) AS returning_visitors
+       FROM d JOIN f USING (visitor_id) GROUP BY d.day""",
+    "member_cross_device": _with(HITS)
+    + """SELECT member_id, count(DISTINCT visitor_id) AS visitor_count, count(DISTINCT os) AS os_count,
+              count(*) AS hits
+       FROM hits WHERE visitor_id IS NOT NULL AND member_id IS NOT NULL
+       GROUP BY member_id HAVING count(DISTINCT visitor_id) >= 2""",
+    "app_version_adoption": _with(HITS)
+    + """, v AS (SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, app_version, visitor_id FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND app_version IS NOT NULL)
+       SELECT day, app_version, count(DISTINCT visitor_id) AS visitors,
+              count(DISTINCT visitor_id) / any_value(t.n) AS share
+       FROM v JOIN (SELECT day, count(DISTINCT visitor_id) AS n FROM v GROUP BY day) t USING (day)
+       GROUP BY day, app_version""",
+    "blocked_traffic_report": _with(HITS, BLOCKED)
+    + r"""SELECT a.address,
+              count(*) FILTER (WHERE t.remote_ip = a.address) AS dropped_hits,
+              count(*) FILTER (WHERE t.remote_ip <> a.address) AS chained_hits,
+              max(t.log_ms) AS last_ms
+       FROM app_block a LEFT JOIN timed t
+         ON t.remote_ip = a.address
+         OR (strpos(t.remote_ip, ',') > 0
+             AND regexp_replace(split_part(t.remote_ip, ',', 1), '^\s+|\s+$', '', 'g') = a.address)
+       GROUP BY a.address""",
+    "abnormal_ip_days": _with(HITS, BLOCKED)
+    + """SELECT client_ip, CAST(epoch_ms(log_ms) AS DATE) AS day, count(*) AS hits,
+              count(DISTINCT visitor_id) AS visitors, client_ip IN (SELECT address FROM app_block) AS blocked
+       FROM timed WHERE log_ms IS NOT NULL AND client_ip IS NOT NULL
+       GROUP BY 1, 2 HAVING count(*) >= 10000""",
+    "unmatched_geography": _with(HITS)
+    + f""", g AS (SELECT client_ip, {_ipv4('client_ip')} AS n FROM timed),
+       r AS (SELECT CASE WHEN client_ip IS NULL THEN 'no_address' WHEN n IS NULL THEN 'not_ipv4'
+                         WHEN NOT EXISTS (SELECT 1 FROM ip_ranges x WHERE x.ip_start <= g.n AND g.n <= x.ip_end)
+                         THEN 'no_range' END AS reason, client_ip FROM g),
+       reasons(reason) AS (VALUES ('no_address'), ('not_ipv4'), ('no_range'))
+       SELECT reasons.reason, count(r.reason) AS hits, count(DISTINCT r.client_ip) AS addresses
+       FROM reasons LEFT JOIN r USING (reason) GROUP BY reasons.reason""",
+    "add_geography": _with(HITS)
+    + f""", g AS (SELECT log_file, line_no, client_ip, {_ipv4('client_ip')} AS n FROM timed),
+       m AS (SELECT g.log_file, g.line_no, arg_max(x.range_id, (x.ip_start, -x.range_id)) AS range_id
+             FROM g JOIN ip_ranges x ON x.ip_start <= g.n AND g.n <= x.ip_end GROUP BY ALL)
+       SELECT g.log_file, g.line_no, g.client_ip, m.range_id, x.country, x.province,
+              CASE WHEN ends_with(x.city, '市') THEN substr(x.city, 1, length(x.city) - 1) ELSE x.city END AS city
+       FROM g LEFT JOIN m USING (log_file, line_no) LEFT JOIN ip_ranges x ON x.range_id = m.range_id""",
+    "repair_audit": _with(HITS)
+    + """, t AS (SELECT *, strftime(epoch_ms(log_ms), '%Y-%m-%d %H') AS hr FROM timed WHERE log_ms IS NOT NULL),
+       rep AS (SELECT a.log_file, a.line_no FROM t a WHERE a.visitor_id IS NULL AND a.client_ip IS NOT NULL
+               AND EXISTS (SELECT 1 FROM t b WHERE b.visitor_id IS NOT NULL AND b.client_ip = a.client_ip
+                           AND b.hr = a.hr AND b.log_ms >= a.log_ms))
+       SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, count(*) AS hits,
+              count(*) FILTER (WHERE visitor_id IS NULL) AS anonymous,
+              count(*) FILTER (WHERE visitor_id IS NULL AND client_ip IS NULL) AS no_address,
+              count(rep.line_no) AS repairable,
+              count(*) FILTER (WHERE visitor_id IS NULL) - count(rep.line_no) AS still_anonymous
+       FROM t LEFT JOIN rep USING (log_file, line_no) GROUP BY 1""",
+}
+ORACLES["request_rate_peaks"] = (
+    _with(REQUESTS)
+    + """, m AS (SELECT host, req_ms - req_ms % 60000 AS minute_ms, count(*) AS n
+       FROM reqt WHERE req_ms IS NOT NULL GROUP BY ALL)
+  SELECT host, CAST(sum(n) AS BIGINT) AS requests, epoch_ms(arg_min(minute_ms, (-n, minute_ms))) AS peak_minute,
+         max(n) AS peak_requests FROM m GROUP BY host"""
+)
+
+_SESSIONS = """
+, sg AS (SELECT log_file, line_no, visitor_id, log_ms, coalesce(split_part(uri, '?', 1), '(none)') AS path,
+           CASE WHEN lag(log_ms) OVER w IS NULL OR log_ms - lag(log_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+         FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL
+         WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no)),
+  sn AS (SELECT *, sum(s) OVER (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no) AS session_no FROM sg),
+  st AS (SELECT visitor_id, session_no, min(log_ms) AS start_ms, max(log_ms) AS end_ms, count(*) AS hits,
+                arg_min(path, (log_ms, log_file, line_no)) AS first_path,
+                arg_max(path, (log_ms, log_file, line_no)) AS last_path
+         FROM sn GROUP BY ALL)
+"""
+
+ORACLES.update(
+    {
+        "session_stats": _with(HITS)
+        + _SESSIONS
+        + """SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, start_ms, end_ms,
+                  end_ms - start_ms AS duration_ms, hits, hits = 1 AS bounce FROM st""",
+        "landing_pages": _with(HITS)
+        + _SESSIONS
+        + """SELECT first_path AS path, count(*) AS sessions, count(*) FILTER (WHERE hits = 1) AS bounces,
+                  count(*) FILTER (WHERE hits = 1) / count(*) AS bounce_rate FROM st GROUP BY 1""",
+        "exit_pages": _with(HITS)
+        + _SESSIONS
+        + """SELECT last_path AS path, count(*) AS sessions, count(*) / (SELECT count(*) FROM st) AS share
+           FROM st GROUP BY 1""",
+        "page_transitions": _with(HITS)
+        + _SESSIONS
+        + """SELECT from_path, to_path, count(*) AS moves FROM (
+             SELECT lag(path) OVER w AS from_path, path AS to_path,
+                    lag(session_no) OVER w AS prev_session, session_no
+             FROM sn WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no))
+           WHERE prev_session = session_no GROUP BY ALL""",
+        "key_frequencies": _with(HITS)
+        + """, k AS (SELECT 'remoteIP' AS key_name, remote_ip AS key_value FROM hits
+                     UNION ALL SELECT 'unique', visitor_id FROM hits),
+           c AS (SELECT key_name, key_value, count(*) AS hits FROM k GROUP BY ALL)
+           SELECT key_name, key_value, hits, hits / (SELECT count(*) FROM hits) AS share,
+                  row_number() OVER (PARTITION BY key_name ORDER BY hits DESC, key_value ASC NULLS LAST) AS rank
+           FROM c""",
+        "sort_by_client_time": _with(HITS)
+        + """SELECT log_file, line_no, client_ip, log_ms,
+                  row_number() OVER (ORDER BY client_ip ASC NULLS FIRST, log_ms, log_file, line_no) AS position
+           FROM timed WHERE log_ms IS NOT NULL""",
+        "visitor_member_conflicts": _with(HITS)
+        + """SELECT visitor_id, count(DISTINCT member_id) AS member_count,
+                  list_sort(list(DISTINCT member_id)) AS members,
+                  arg_min(member_id, (log_ms, log_file, line_no)) AS first_member
+           FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND member_id IS NOT NULL
+           GROUP BY visitor_id HAVING count(DISTINCT member_id) >= 2""",
+        "response_time_stats_exact": _with(HITS)
+        + r""", r AS (SELECT split_part(uri, '?', 1) AS path, TRY_CAST(response_time AS DOUBLE) AS rt FROM hits
+                   WHERE uri IS NOT NULL
+                     AND regexp_full_match(response_time, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')),
+              o AS (SELECT path, rt, row_number() OVER (PARTITION BY path ORDER BY rt) AS k,
+                           count(*) OVER (PARTITION BY path) AS n FROM r WHERE isfinite(rt))
+           SELECT path, any_value(n) AS n, avg(rt) AS mean_s,
+                  min(rt) FILTER (WHERE k >= ceil(0.5 * n)) AS p50_s,
+                  min(rt) FILTER (WHERE k >= ceil(0.95 * n)) AS p95_s, max(rt) AS max_s
+           FROM o GROUP BY path""",
+        "geo_traffic": _with(HITS)
+        + f""", g AS (SELECT log_file, line_no, visitor_id, {_ipv4('client_ip')} AS n FROM timed),
+           m AS (SELECT g.log_file, g.line_no, arg_max(x.range_id, (x.ip_start, -x.range_id)) AS range_id
+                 FROM g JOIN ip_ranges x ON x.ip_start <= g.n AND g.n <= x.ip_end GROUP BY ALL)
+           SELECT x.country, x.province,
+                  CASE WHEN ends_with(x.city, '市') THEN substr(x.city, 1, length(x.city) - 1) ELSE x.city END AS city,
+                  count(*) AS hits, count(DISTINCT g.visitor_id) AS visitors
+           FROM g LEFT JOIN m USING (log_file, line_no) LEFT JOIN ip_ranges x ON x.range_id = m.range_id
+           GROUP BY 1, 2, 3""",
+        "hourly_traffic_anomalies": _with(HITS)
+        + """, h AS (SELECT log_ms - log_ms % 3600000 AS hms, count(*) AS hits FROM timed
+                     WHERE log_ms IS NOT NULL GROUP BY 1),
+           s AS (SELECT hms, hits, avg(hits) OVER d AS mean, stddev_pop(hits) OVER d AS std FROM h
+                 WINDOW d AS (PARTITION BY (hms % 86400000) // 3600000))
+           SELECT epoch_ms(hms) AS hour, hits, mean, std,
+                  CASE WHEN std <> 0 THEN (hits - mean) / std END AS z,
+                  coalesce(abs(CASE WHEN std <> 0 THEN (hits - mean) / std END) > 3, false) AS anomaly FROM s""",
+        "duplicate_line_report": r"""WITH d AS (SELECT DISTINCT log_file, line_no, value FROM hit_lines),
+             f AS (SELECT log_file, count(*) AS rows, count(DISTINCT line_no) AS lines FROM hit_lines GROUP BY 1),
+             r AS (SELECT log_file, row_number() OVER (PARTITION BY value ORDER BY log_file, line_no) > 1 AS rep
+                   FROM d WHERE regexp_replace(value, '^\s+|\s+$', '', 'g') <> '')
+           SELECT f.log_file, f.rows, f.lines, f.rows - f.lines AS reloaded_rows,
+                  (SELECT count(*) FROM r WHERE r.log_file = f.log_file AND rep) AS repeated_text
+           FROM f""",
+        "repair_anonymous_hits": _with(HITS)
+        + """, t AS (SELECT *, strftime(epoch_ms(log_ms), '%Y-%m-%d %H') AS log_hour,
+                            CASE WHEN visitor_id IS NULL THEN 0 ELSE 1 END AS ident
+                     FROM timed WHERE log_ms IS NOT NULL),
+           d AS (SELECT a.log_file, a.line_no,
+                        arg_min((b.log_file, b.line_no, b.visitor_id), (b.log_ms, b.ident, b.log_file, b.line_no)) AS dn
+                 FROM t a JOIN t b ON a.visitor_id IS NULL AND b.visitor_id IS NOT NULL
+                   AND a.client_ip = b.client_ip AND a.log_hour = b.log_hour
+                   AND (b.log_ms, b.ident, b.log_file, b.line_no) > (a.log_ms, a.ident, a.log_file, a.line_no)
+                 GROUP BY ALL)
+           SELECT t.log_file, t.line_no, t.client_ip, t.log_hour, coalesce(d.dn[3], t.visitor_id) AS visitor_id,
+                  t.member_id, d.dn IS NOT NULL AS repaired, d.dn[1] AS donor_file, d.dn[2] AS donor_line
+           FROM t LEFT JOIN d USING (log_file, line_no)""",
+        "access_report": _with(REQUESTS, BLOCKED)
+        + """, s AS (SELECT sum(content_size) AS total, count(content_size) AS cnt, min(content_size) AS mn,
+                            max(content_size) AS mx FROM req)
+           SELECT 'content_size' AS section, k AS key, v AS value FROM (
+             SELECT 'total' AS k, CAST(total AS DOUBLE) AS v FROM s UNION ALL SELECT 'count', cnt FROM s
+             UNION ALL SELECT 'avg', total / cnt FROM s UNION ALL SELECT 'min', mn FROM s
+             UNION ALL SELECT 'max', mx FROM s)
+           UNION ALL SELECT 'response_code', CAST(response_code AS VARCHAR), count(*) FROM req GROUP BY response_code
+           UNION ALL SELECT 'frequent_host', host, count(*) FROM req
+             WHERE lower(host) NOT IN (SELECT address FROM web_block) GROUP BY host HAVING count(*) > 10
+           UNION ALL SELECT 'top_endpoint', endpoint, hits FROM (
+             SELECT endpoint, count(*) AS hits FROM req GROUP BY endpoint ORDER BY hits DESC, endpoint LIMIT 10)""",
+    }
+)
