@@ -392,3 +392,91 @@ ORACLES.update(
              SELECT endpoint, count(*) AS hits FROM req GROUP BY endpoint ORDER BY hits DESC, endpoint LIMIT 10)""",
     }
 )
+
+_CLEAN = rf"""
+, kept AS (SELECT * FROM timed
+           WHERE log_time IS NOT NULL
+             AND (uri IS NULL OR NOT regexp_matches(lower(uri), '(\.jpg|\.png|\.gif|\.js|\.css|\.json|\.ttf)$'))
+             AND (remote_ip IS NULL OR remote_ip NOT IN (SELECT address FROM app_block))
+             AND log_ms IS NOT NULL),
+  t AS (SELECT *, strftime(epoch_ms(log_ms), '%Y-%m-%d %H') AS log_hour,
+               CASE WHEN visitor_id IS NULL THEN 0 ELSE 1 END AS ident FROM kept),
+  d AS (SELECT a.log_file, a.line_no,
+               arg_min(b.visitor_id, (b.log_ms, b.ident, b.log_file, b.line_no)) AS donor_visitor
+        FROM t a JOIN t b ON a.visitor_id IS NULL AND b.visitor_id IS NOT NULL
+          AND a.client_ip = b.client_ip AND a.log_hour = b.log_hour
+          AND (b.log_ms, b.ident, b.log_file, b.line_no) > (a.log_ms, a.ident, a.log_file, a.line_no)
+        GROUP BY ALL),
+  r AS (SELECT t.*, coalesce(t.visitor_id, d.donor_visitor) AS v, d.donor_visitor IS NOT NULL AS repaired
+        FROM t LEFT JOIN d USING (log_file, line_no)),
+  fm AS (SELECT v, arg_min((log_file, line_no), (log_ms, log_file, line_no)) AS fk,
+                arg_min(member_id, (log_ms, log_file, line_no)) FILTER (WHERE member_id IS NOT NULL) AS m
+         FROM r WHERE v IS NOT NULL GROUP BY v),
+  c AS (SELECT r.log_file, r.line_no, r.log_ms, r.client_ip, r.v AS visitor_id,
+               coalesce(r.member_id, fm.m) AS member_id, r.repaired,
+               CASE WHEN fm.fk = (r.log_file, r.line_no) THEN 1 ELSE 0 END AS first_access,
+               {_ipv4('r.client_ip')} AS n
+        FROM r LEFT JOIN fm ON fm.v = r.v),
+  gm AS (SELECT c.log_file, c.line_no, arg_max(x.range_id, (x.ip_start, -x.range_id)) AS range_id
+         FROM c JOIN ip_ranges x ON x.ip_start <= c.n AND c.n <= x.ip_end GROUP BY ALL)
+"""
+
+ORACLES.update(
+    {
+        "clean_hit_logs": _with(HITS, BLOCKED)
+        + _CLEAN
+        + """SELECT c.log_file, c.line_no, c.log_ms, c.client_ip, c.visitor_id, c.member_id, c.repaired,
+                  CAST(c.first_access AS INTEGER) AS first_access, x.country, x.province,
+                  CASE WHEN ends_with(x.city, '市') THEN substr(x.city, 1, length(x.city) - 1) ELSE x.city END AS city
+           FROM c LEFT JOIN gm USING (log_file, line_no) LEFT JOIN ip_ranges x ON x.range_id = gm.range_id""",
+        "repair_anonymous_hits_as_written": _with(HITS)
+        + """, t AS (SELECT *, CASE WHEN visitor_id IS NULL THEN 0 ELSE 1 END AS ident
+                     FROM timed WHERE log_ms IS NOT NULL),
+           nx AS (SELECT a.log_file, a.line_no,
+                         arg_min((b.log_ms, b.uri, b.visitor_id, b.member_id), (b.log_ms, b.ident, b.log_file, b.line_no)) AS dn
+                  FROM t a JOIN t b ON a.visitor_id IS NULL AND b.visitor_id IS NOT NULL AND a.client_ip = b.client_ip
+                    AND (b.log_ms, b.ident, b.log_file, b.line_no) > (a.log_ms, a.ident, a.log_file, a.line_no)
+                  GROUP BY ALL),
+           f AS (SELECT t.*, nx.dn,
+                        (t.visitor_id IS NULL AND t.client_ip IS NOT NULL
+                         AND (nx.dn IS NULL OR strftime(epoch_ms(nx.dn[1]), '%Y-%m-%d %H')
+                                                 <> strftime(epoch_ms(t.log_ms), '%Y-%m-%d %H'))) AS fails
+                 FROM t LEFT JOIN nx USING (log_file, line_no)),
+           s AS (SELECT *, bool_or(fails) OVER (PARTITION BY client_ip ORDER BY log_ms, ident, log_file, line_no
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stalled
+                 FROM f)
+           SELECT log_file, line_no, client_ip,
+                  CASE WHEN rep THEN dn[1] ELSE log_ms END AS log_ms,
+                  CASE WHEN rep THEN dn[2] ELSE uri END AS uri,
+                  CASE WHEN rep THEN dn[3] ELSE visitor_id END AS visitor_id,
+                  CASE WHEN rep THEN dn[4] ELSE member_id END AS member_id,
+                  user_session, rep AS repaired
+           FROM (SELECT *, visitor_id IS NULL AND client_ip IS NOT NULL AND dn IS NOT NULL
+                           AND NOT coalesce(stalled, false) AS rep FROM s)""",
+        "ingest_request_lines": _with(REQUESTS).replace(
+            "regexp_extract(value, '" + CLF + "', 4) AS server_time,",
+            "regexp_extract(value, '" + CLF + "', 2) AS client_id, regexp_extract(value, '" + CLF
+            + "', 3) AS user_id, regexp_extract(value, '" + CLF + "', 4) AS server_time, regexp_extract(value, '"
+            + CLF + "', 5) AS method, regexp_extract(value, '" + CLF + "', 7) AS protocol,",
+        )
+        + """SELECT log_file, line_no, host, client_id, user_id, server_time, method, endpoint, protocol,
+                  response_code, content_size, try_strptime(server_time, '%d/%b/%Y:%H:%M:%S %z') AS request_ts
+           FROM req""",
+        "identity_graph_components": _with(HITS).replace("WITH ", "WITH RECURSIVE ", 1)
+        + """, e AS (SELECT DISTINCT 'v' || visitor_id AS a, 'm' || member_id AS b FROM hits
+                     WHERE visitor_id IS NOT NULL AND member_id IS NOT NULL),
+           u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+           nodes AS (SELECT DISTINCT 'v' || visitor_id AS node FROM hits WHERE visitor_id IS NOT NULL
+                     UNION SELECT b FROM e),
+           reach(node, other) AS (
+             SELECT node, node FROM nodes
+             UNION
+             SELECT reach.node, u.b FROM reach JOIN u ON u.a = reach.other),
+           comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node),
+           per AS (SELECT component, min(substr(node, 2)) FILTER (WHERE node LIKE 'v%') AS person_id,
+                          count(*) FILTER (WHERE node LIKE 'v%') AS visitors,
+                          count(*) FILTER (WHERE node LIKE 'm%') AS members FROM comp GROUP BY component)
+           SELECT substr(node, 2) AS visitor_id, person_id, visitors, members
+           FROM comp JOIN per USING (component) WHERE node LIKE 'v%'""",
+    }
+)
