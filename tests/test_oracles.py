@@ -1,0 +1,30 @@
+"""Each query with a DuckDB statement returns exactly the statement's rows."""
+
+import os
+
+import pytest
+
+from logweave.plans import cleaning, geo, hit_fields, ingest, traffic, visitors, web_report
+from logweave.plans.reference_sql import ORACLES
+from logweave.testing import diff, duckdb_frame, rows_of, spark_rows
+
+MODULES = [cleaning, geo, hit_fields, ingest, traffic, visitors, web_report]
+
+
+def query(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_duckdb(spark, data_dir, name, scale):
+    base = os.path.join(data_dir, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
+    df = query(name)(spark, base)
+    a = spark_rows(df, df.columns)
+    b = rows_of(duckdb_frame(ORACLES[name], base), df.columns)
+    assert a == b, diff(a, b)
