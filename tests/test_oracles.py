@@ -13,8 +13,9 @@ MODULES = [cleaning, geo, hit_fields, ingest, traffic, visitors, web_report]
 
 def query(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and fn.__module__ == m.__name__:
+            return fn
     raise KeyError(name)
 
 
