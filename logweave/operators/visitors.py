@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.joins import reliable_checkpoint
+
 DEFAULT_CHUNK_MS = 600_000
 SESSION_GAP_MS = 1_800_000
 ORDER = ["log_ms", "log_file", "line_no"]
@@ -84,6 +86,9 @@ def visitor_pass(
         )
         summary_cols.append("_clast_path")
 
+    # The windowed hits feed both the chunk summary and the join back; materialise
+    # them once in the shared checkpoint folder.
+    df = reliable_checkpoint(df)
     summary = df.filter((F.col("_rn") == 1) & F.col("_vk").isNotNull()).select(
         "_vk", "_chunk", *summary_cols
     )

@@ -58,8 +58,3 @@ def app_blocklist(spark: SparkSession, base: str) -> DataFrame:
 
 def web_blocklist(spark: SparkSession, base: str) -> DataFrame:
     return blocklist(read_blocked_addresses(spark, base), "web")
-
-
-def scalar_count(df: DataFrame):
-    """Row count of ``df`` as a scalar-subquery column (evaluated once, not joined)."""
-    return df.select(F.count(F.lit(1))).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import clock_hour_label, first_hop, log_ms, trim_ws
 from logweave.operators import filters
 from logweave.operators.ranking import global_position
-from logweave.plans.common import app_blocklist, load_hits, scalar_count, timed_hits
+from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY, with_attrs
 from logweave.sources.tables import read_hit_lines
 
@@ -91,7 +91,8 @@ def key_frequencies(spark: SparkSession, base: str) -> DataFrame:
         ).alias("k")
     ).select("k.*")
     counts = keyed.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("hits"))
-    total = scalar_count(hits)
+    # Every hit is counted once under each of the two key names.
+    total = counts.agg(F.sum("hits") / 2).scalar()
     ranked = global_position(
         counts,
         [F.col("key_name").asc(), F.col("hits").desc(), F.col("key_value").asc_nulls_last()],
@@ -110,13 +111,11 @@ def static_asset_share(spark: SparkSession, base: str) -> DataFrame:
     suffix = F.lit(None).cast("string")
     for s in reversed(filters.ASSET_SUFFIXES):
         suffix = F.when(low.endswith(s), F.lit(s)).otherwise(suffix)
-    counts = (
-        hits.select(suffix.alias("suffix"))
-        .filter(F.col("suffix").isNotNull())
-        .groupBy("suffix")
-        .agg(F.count(F.lit(1)).alias("hits"))
+    all_counts = hits.select(suffix.alias("suffix")).groupBy("suffix").agg(
+        F.count(F.lit(1)).alias("hits")
     )
-    total = scalar_count(hits)
+    total = all_counts.agg(F.sum("hits")).scalar()
+    counts = all_counts.filter(F.col("suffix").isNotNull())
     suffixes = spark.createDataFrame([(s,) for s in filters.ASSET_SUFFIXES], "suffix string")
     return (
         suffixes.join(counts, "suffix", "left")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import (
     first_hop,
+    trim_ws,
     referer_host,
     url_path,
     utc_day,
     utc_hour,
 )
 from logweave.operators.joins import bounded_broadcast
-from logweave.plans.common import app_blocklist, load_hits, scalar_count, timed_hits
+from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY
 from logweave.sources.tables import read_hit_lines
 
@@ -217,7 +218,7 @@ def lateness_report(spark: SparkSession, base: str) -> DataFrame:
     counts = hits.select(bucket.alias("bucket"), late.alias("lateness")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("hits"), F.max("lateness").alias("max_lateness_ms")
     )
-    total = scalar_count(hits)
+    total = counts.agg(F.sum("hits")).scalar()
     names = spark.createDataFrame([(n,) for n, _ in LATENESS_BUCKETS], "bucket string")
     return names.join(counts, "bucket", "left").select(
         "bucket",
@@ -234,7 +235,7 @@ def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
     per_file = raw.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("line_no").alias("lines")
     )
-    lines = raw.distinct().filter(F.regexp_replace("value", r"^\s+|\s+$", "") != "")
+    lines = raw.distinct().filter(trim_ws("value") != "")
     # One row per (text, file): how many of the file's lines carry the text.  The
     # first occurrence of a text is in its smallest file; all others repeat it.
     per_text_file = lines.groupBy("value", "log_file").agg(F.count(F.lit(1)).alias("n"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import first_hop, url_path, utc_day
 from logweave.operators import visitors as vis
 from logweave.operators.graph import connected_components
-from logweave.plans.common import load_hits, scalar_count, timed_hits
+from logweave.plans.common import load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY
 
 
@@ -89,12 +89,9 @@ def landing_pages(spark: SparkSession, base: str) -> DataFrame:
 def exit_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pages where sessions end, with their share of all sessions."""
     t = _session_table(spark, base)
-    total = scalar_count(t)
-    return (
-        t.groupBy(F.col("last_path").alias("path"))
-        .agg(F.count(F.lit(1)).alias("sessions"))
-        .withColumn("share", F.col("sessions") / total)
-    )
+    per_path = t.groupBy(F.col("last_path").alias("path")).agg(F.count(F.lit(1)).alias("sessions"))
+    total = per_path.agg(F.sum("sessions")).scalar()
+    return per_path.withColumn("share", F.col("sessions") / total)
 
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:

@@ -36,12 +36,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line table whose scan has fewer splits than the cluster has cores.
+
+    Parsing text is the costly step, and a large file written as a single
+    row group scans as one task.  Such a scan is hash-partitioned by
+    ``(log_file, line_no)``, which is also the partitioning the later
+    de-duplication needs, so that shuffle is taken once, before parsing, and the
+    de-duplication adds none.  Scans that already have enough splits (every
+    large input) are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "log_file", "line_no")
+
+
 def read_hit_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "hit_lines")
+    return spread_lines(read_table(spark, base, "hit_lines"))
 
 
 def read_request_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "request_lines")
+    return spread_lines(read_table(spark, base, "request_lines"))
 
 
 def read_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
