@@ -62,3 +62,8 @@ def run_write_cleaned_json(spark: SparkSession, base: str, out_dir: str) -> int:
         .select("r.*")
     )
     return round_trip_mismatches(hits, back).count()
+
+
+def hit_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Tracker lines that are not one JSON object, once per collector line, with the reason."""
+    return invalid_hit_lines(read_hit_lines(spark, base))

@@ -59,8 +59,8 @@ raw AS (SELECT DISTINCT log_file, line_no, received_at, value FROM hit_lines),
 trimmed AS (SELECT log_file, line_no, received_at,
                    regexp_replace(value, '^\s+|\s+$', '', 'g') AS t FROM raw),
 obj AS (SELECT * FROM trimmed
-        WHERE starts_with(t, '{{') AND ends_with(t, '}}') AND json_valid(t)
-          AND json_type(t) = 'OBJECT'),
+        WHERE starts_with(t, '{{') AND ends_with(t, '}}')
+          AND CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END),
 hits AS (SELECT log_file, line_no, received_at,
   {_HIT_FIELDS}
   FROM obj),
@@ -480,3 +480,14 @@ ORACLES.update(
            FROM comp JOIN per USING (component) WHERE node LIKE 'v%'""",
     }
 )
+
+ORACLES["hit_quarantine"] = r"""
+WITH raw AS (SELECT DISTINCT log_file, line_no, received_at, value FROM hit_lines),
+t AS (SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS t FROM raw)
+SELECT log_file, line_no, received_at, value,
+       CASE WHEN t = '' THEN 'empty' WHEN starts_with(value, '""" + "﻿" + r"""') THEN 'byte_order_mark'
+            WHEN starts_with(t, '[') THEN 'json_array' WHEN NOT starts_with(t, '{') THEN 'not_json'
+            ELSE 'malformed_json' END AS reason
+FROM t
+WHERE NOT (starts_with(t, '{') AND ends_with(t, '}') AND CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END)
+"""
