@@ -76,47 +76,41 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     )
 
 
-def pagerank(
-    links: DataFrame, damping: float = 0.85, iterations: int = 20, checkpoint_every: int = 5
-) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Weighted PageRank over ``links(src, dst, weight)``.
 
     Pages are all ``src`` and ``dst`` values.  Ranks start at 1/N; a page with no
-    out-links spreads its rank evenly over all pages.  Returns ``page, rank``.
+    out-links spreads its rank evenly over all pages.  Each iteration's ranks
+    are checkpointed, so the plan (and the dangling-mass sum) never grows with
+    the iteration count.  Returns ``page, rank``.
     """
     pages = (
         links.select(F.col("src").alias("page"))
         .unionByName(links.select(F.col("dst").alias("page")))
         .distinct()
     )
-    pages = reliable_checkpoint(pages)
-    n = pages.count()
     out_w = links.groupBy("src").agg(F.sum("weight").alias("_out"))
+    pages = pages.join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("_has_out")), "page", "left")
+    pages = reliable_checkpoint(pages.select("page", F.coalesce("_has_out", F.lit(False)).alias("_has_out")))
+    n = pages.count()
     edges = links.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
     )
     edges = reliable_checkpoint(edges)
-    ranks = pages.withColumn("rank", F.lit(1.0 / n))
-    has_out = out_w.select(F.col("src").alias("page"), F.lit(True).alias("_has_out"))
-    for i in range(iterations):
-        dangling = (
-            ranks.join(has_out, "page", "left")
-            .filter(F.col("_has_out").isNull())
-            .agg(F.sum("rank").alias("d"))
-            .scalar()
-        )
+    ranks = reliable_checkpoint(pages.withColumn("rank", F.lit(1.0 / n)))
+    for _ in range(iterations):
+        dangling = ranks.filter(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
-            edges.join(ranks.withColumnRenamed("page", "src"), "src")
+            edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        ranks = pages.join(contrib, "page", "left").select(
-            "page",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.coalesce(dangling, F.lit(0.0)) / F.lit(n))
-            ).alias("rank"),
+        base = (1.0 - damping) / n + damping * dangling / n
+        ranks = reliable_checkpoint(
+            pages.join(contrib, "page", "left").select(
+                "page",
+                "_has_out",
+                (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+            )
         )
-        if (i + 1) % checkpoint_every == 0:
-            ranks = reliable_checkpoint(ranks)
-    return ranks
+    return ranks.select("page", "rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import clock_hour_label, first_hop, log_ms, trim_ws
 from logweave.operators import filters
+from logweave.operators.joins import bounded_broadcast
 from logweave.operators.ranking import global_position
 from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY, with_attrs
@@ -141,7 +142,7 @@ def blocked_traffic_report(spark: SparkSession, base: str) -> DataFrame:
         log_ms(F.col("log_time")).alias("log_ms"),
     ).select("k.kind", "k.key", "log_ms")
     addresses = app_blocklist(spark, base)
-    matched = keyed.join(F.broadcast(addresses), keyed["key"] == addresses["address"])
+    matched = keyed.join(bounded_broadcast(addresses), keyed["key"] == addresses["address"])
     agg = matched.groupBy("address").agg(
         F.count(F.when(F.col("kind") == "dropped", 1)).alias("dropped_hits"),
         F.count(F.when(F.col("kind") == "chained", 1)).alias("chained_hits"),

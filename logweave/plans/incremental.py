@@ -80,7 +80,7 @@ class HitTableLoader:
         """Apply one load of raw lines; returns the rows it inserted (new keys only)."""
         files = lines.select("log_file", "received_at").distinct()
         todo = files.join(bounded_broadcast(self.manifest()), ["log_file", "received_at"], "left_anti")
-        lines = lines.join(F.broadcast(todo), ["log_file", "received_at"], "left_semi")
+        lines = lines.join(bounded_broadcast(todo), ["log_file", "received_at"], "left_semi")
         parsed = hits_from_attrs(with_attrs(lines).filter(F.col("attrs").isNotNull()))
         new = (
             parsed.select(
@@ -98,6 +98,7 @@ class HitTableLoader:
             .withColumn("bucket", _bucket("log_file", self.buckets))
         )
         new = reliable_checkpoint(new)
+        # At most ``buckets`` rows, so these broadcasts are bounded by the layout.
         touched = new.select("bucket").distinct()
         old = _read(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).join(
             F.broadcast(touched), "bucket", "left_semi"
