@@ -18,9 +18,10 @@ results.  Ties in time are broken by ``(log_file, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.fields import unknown_key_salt
 from logweave.operators.joins import reliable_checkpoint
 
 DEFAULT_CHUNK_MS = 600_000
@@ -28,10 +29,6 @@ SESSION_GAP_MS = 1_800_000
 ORDER = ["log_ms", "log_file", "line_no"]
 
 
-def _null_salt(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("log_file", "line_no"), F.lit(buckets))
-
-
 def visitor_pass(
     hits: DataFrame,
     visitor: str = "visitor_id",
@@ -54,7 +51,7 @@ def visitor_pass(
     df = hits.withColumn("_vk", v).withColumn(
         "_chunk",
         F.when(v.isNotNull(), F.floor(F.col("log_ms") / F.lit(chunk_ms))).otherwise(
-            -1 - _null_salt(null_buckets)
+            -1 - unknown_key_salt(v, null_buckets)
         ),
     )
     w = Window.partitionBy("_vk", "_chunk").orderBy(*ORDER)

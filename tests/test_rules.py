@@ -139,3 +139,28 @@ def test_json_lines(spark):
     assert first["status"] == "200" and first["uri"] is None
     assert first["extras"] == {"ext": '{"a":[1,2]}', "coupon": None}
     assert hits[1]["user_agent"] == 'a "quoted" \\ agent'
+
+
+def test_strict_requests_fail_on_a_bad_line(spark):
+    good = lines(spark, [PREFIX + '"GET /a HTTP/1.1" 200 10'])
+    assert parse_requests(good, strict=True).count() == 1
+    bad = lines(spark, [PREFIX + '"GET /a HTTP/1.1" 200 10', "garbage"])
+    with pytest.raises(Exception, match="not a Common Log Format line"):
+        parse_requests(bad, strict=True).collect()
+
+
+def test_set_fields(spark):
+    from logweave.operators.fields import salt_unknown_keys, set_fields
+
+    hits = spark.createDataFrame(
+        [(1, 2, "1", {"abBucket": "x"}), (2, 3, None, {})],
+        "log_file int, line_no int, first_access string, extras map<string,string>",
+    )
+    out = set_fields(hits, {"first_access": "0", "abBucket": "$1\\\\"}).orderBy("log_file").collect()
+    assert [r["first_access"] for r in out] == ["0", None]
+    assert [r["extras"] for r in out] == [{"abBucket": "$1\\\\"}, {}]
+    out = set_fields(hits, {"first_access": "1", "k": "v"}, add_missing=True).orderBy("log_file").collect()
+    assert [r["first_access"] for r in out] == ["1", "1"]
+    assert out[1]["extras"] == {"k": "v"}
+    salted = salt_unknown_keys(hits, "first_access", 16).collect()
+    assert all((r["salt"] == 0) == (r["first_access"] is not None) for r in salted)
