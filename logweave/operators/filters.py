@@ -26,7 +26,7 @@ def asset_suffix_match(uri: Column, suffixes=ASSET_SUFFIXES) -> Column:
 
 
 def asset_suffix_match_as_written(uri: Column, suffixes=ASSET_SUFFIXES) -> Column:
-    """The reversed test of the original job: a suffix ends with the lower-cased URI."""
+    """The legacy job's reversed test: a suffix ends with the lower-cased URI."""
     low = F.lower(uri)
     cond = F.lit(False)
     for s in suffixes:
@@ -39,7 +39,7 @@ def drop_static_assets(
 ) -> DataFrame:
     """Drop hits on static assets; a NULL URI is kept.
 
-    ``as_written`` reproduces the original job's reversed suffix test, which drops
+    ``as_written`` reproduces the legacy job's reversed suffix test, which drops
     only URIs such as ``js`` that are themselves the end of an asset suffix.
     """
     uri = F.col(column)

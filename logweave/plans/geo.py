@@ -10,6 +10,7 @@ from logweave.operators import geography as geo
 from logweave.plans.common import load_hits
 from logweave.sources.hits import LINE_KEY
 from logweave.sources.tables import read_ip_ranges
+from logweave.plans.sql_fragments import HITS, ipv4_sql, with_ctes
 
 UNMATCHED_REASONS = ["no_address", "not_ipv4", "no_range"]
 
@@ -64,3 +65,53 @@ def geo_traffic(spark: SparkSession, base: str) -> DataFrame:
     return g.groupBy("country", "province", "city").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("visitor_id").alias("visitors")
     )
+
+
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; the tests compare each query with its statement.
+ADD_GEOGRAPHY_SQL = (
+    with_ctes(HITS)
+    + f""", g AS (SELECT log_file, line_no, client_ip, {ipv4_sql('client_ip')} AS n FROM timed),
+       m AS (SELECT g.log_file, g.line_no, arg_max(x.range_id, (x.ip_start, -x.range_id)) AS range_id
+             FROM g JOIN ip_ranges x ON x.ip_start <= g.n AND g.n <= x.ip_end GROUP BY ALL)
+       SELECT g.log_file, g.line_no, g.client_ip, m.range_id, x.country, x.province,
+              CASE WHEN ends_with(x.city, '市') THEN substr(x.city, 1, length(x.city) - 1) ELSE x.city END AS city
+       FROM g LEFT JOIN m USING (log_file, line_no) LEFT JOIN ip_ranges x ON x.range_id = m.range_id"""
+)
+
+GEO_TRAFFIC_SQL = (
+    with_ctes(HITS)
+        + f""", g AS (SELECT log_file, line_no, visitor_id, {ipv4_sql('client_ip')} AS n FROM timed),
+           m AS (SELECT g.log_file, g.line_no, arg_max(x.range_id, (x.ip_start, -x.range_id)) AS range_id
+                 FROM g JOIN ip_ranges x ON x.ip_start <= g.n AND g.n <= x.ip_end GROUP BY ALL)
+           SELECT x.country, x.province,
+                  CASE WHEN ends_with(x.city, '市') THEN substr(x.city, 1, length(x.city) - 1) ELSE x.city END AS city,
+                  count(*) AS hits, count(DISTINCT g.visitor_id) AS visitors
+           FROM g LEFT JOIN m USING (log_file, line_no) LEFT JOIN ip_ranges x ON x.range_id = m.range_id
+           GROUP BY 1, 2, 3"""
+)
+
+IP_RANGE_OVERLAPS_SQL = (
+    """SELECT a.range_id AS range_id_a, b.range_id AS range_id_b,
+       greatest(a.ip_start, b.ip_start) AS overlap_start, least(a.ip_end, b.ip_end) AS overlap_end,
+       least(a.ip_end, b.ip_end) - greatest(a.ip_start, b.ip_start) + 1 AS addresses
+       FROM ip_ranges a JOIN ip_ranges b ON a.range_id < b.range_id
+        AND a.ip_start <= a.ip_end AND b.ip_start <= b.ip_end
+        AND a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end"""
+)
+
+NORMALIZE_CITY_NAMES_SQL = (
+    """SELECT range_id, province, city AS city_raw,
+       CASE WHEN ends_with(city, '市') THEN substr(city, 1, length(city) - 1) ELSE city END AS city FROM ip_ranges"""
+)
+
+UNMATCHED_GEOGRAPHY_SQL = (
+    with_ctes(HITS)
+    + f""", g AS (SELECT client_ip, {ipv4_sql('client_ip')} AS n FROM timed),
+       r AS (SELECT CASE WHEN client_ip IS NULL THEN 'no_address' WHEN n IS NULL THEN 'not_ipv4'
+                         WHEN NOT EXISTS (SELECT 1 FROM ip_ranges x WHERE x.ip_start <= g.n AND g.n <= x.ip_end)
+                         THEN 'no_range' END AS reason, client_ip FROM g),
+       reasons(reason) AS (VALUES ('no_address'), ('not_ipv4'), ('no_range'))
+       SELECT reasons.reason, count(r.reason) AS hits, count(DISTINCT r.client_ip) AS addresses
+       FROM reasons LEFT JOIN r USING (reason) GROUP BY reasons.reason"""
+)

@@ -12,6 +12,7 @@ from logweave.operators.ranking import global_position
 from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY, with_attrs
 from logweave.sources.tables import read_hit_lines
+from logweave.plans.sql_fragments import BLOCKED, HITS, with_ctes
 
 
 def add_client_ip(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +49,7 @@ def drop_static_assets(
 
 
 def drop_static_assets_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """The original job's reversed asset filter (drops URIs such as ``js``)."""
+    """The legacy job's reversed asset filter (drops URIs such as ``js``)."""
     return filters.drop_static_assets(load_hits(spark, base, ["uri"]), as_written=True)
 
 
@@ -154,3 +155,80 @@ def blocked_traffic_report(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("chained_hits", F.lit(0)).cast("bigint").alias("chained_hits"),
         "last_ms",
     )
+
+
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; the tests compare each query with its statement.
+ADD_CLIENT_IP_SQL = (
+    with_ctes(HITS) + "SELECT log_file, line_no, remote_ip, client_ip FROM timed"
+)
+
+ADD_LOG_HOUR_SQL = (
+    with_ctes(HITS)
+    + "SELECT log_file, line_no, log_ms, strftime(epoch_ms(log_ms), '%Y-%m-%d %H') AS log_hour FROM timed"
+)
+
+BLOCKED_TRAFFIC_REPORT_SQL = (
+    with_ctes(HITS, BLOCKED)
+    + r"""SELECT a.address,
+              count(*) FILTER (WHERE t.remote_ip = a.address) AS dropped_hits,
+              count(*) FILTER (WHERE t.remote_ip <> a.address) AS chained_hits,
+              max(t.log_ms) AS last_ms
+       FROM app_block a LEFT JOIN timed t
+         ON t.remote_ip = a.address
+         OR (strpos(t.remote_ip, ',') > 0
+             AND regexp_replace(split_part(t.remote_ip, ',', 1), '^\s+|\s+$', '', 'g') = a.address)
+       GROUP BY a.address"""
+)
+
+DROP_BLOCKED_IPS_SQL = (
+    with_ctes(HITS, BLOCKED)
+    + """SELECT log_file, line_no, remote_ip FROM hits
+       WHERE remote_ip IS NULL OR remote_ip NOT IN (SELECT address FROM app_block)"""
+)
+
+DROP_STATIC_ASSETS_SQL = (
+    with_ctes(HITS)
+    + r"""SELECT log_file, line_no, uri FROM hits
+       WHERE uri IS NULL OR NOT regexp_matches(lower(uri), '(\.jpg|\.png|\.gif|\.js|\.css|\.json|\.ttf)$')"""
+)
+
+DROP_STATIC_ASSETS_AS_WRITTEN_SQL = (
+    with_ctes(HITS)
+    + """SELECT log_file, line_no, uri FROM hits
+       WHERE uri IS NULL OR NOT (ends_with('.jpg', lower(uri)) OR ends_with('.png', lower(uri))
+          OR ends_with('.gif', lower(uri)) OR ends_with('.js', lower(uri)) OR ends_with('.css', lower(uri))
+          OR ends_with('.json', lower(uri)) OR ends_with('.ttf', lower(uri)))"""
+)
+
+DROP_UNKNOWN_TIME_SQL = (
+    with_ctes(HITS) + "SELECT log_file, line_no, log_time FROM hits WHERE log_time IS NOT NULL"
+)
+
+KEY_FREQUENCIES_SQL = (
+    with_ctes(HITS)
+        + """, k AS (SELECT 'remoteIP' AS key_name, remote_ip AS key_value FROM hits
+                     UNION ALL SELECT 'unique', visitor_id FROM hits),
+           c AS (SELECT key_name, key_value, count(*) AS hits FROM k GROUP BY ALL)
+           SELECT key_name, key_value, hits, hits / (SELECT count(*) FROM hits) AS share,
+                  row_number() OVER (PARTITION BY key_name ORDER BY hits DESC, key_value ASC NULLS LAST) AS rank
+           FROM c"""
+)
+
+NORMALIZE_LOG_TIME_SQL = (
+    with_ctes(HITS) + "SELECT log_file, line_no, log_time, log_ms FROM timed"
+)
+
+SORT_BY_CLIENT_TIME_SQL = (
+    with_ctes(HITS)
+        + """SELECT log_file, line_no, client_ip, log_ms,
+                  row_number() OVER (ORDER BY client_ip ASC NULLS FIRST, log_ms, log_file, line_no) AS position
+           FROM timed WHERE log_ms IS NOT NULL"""
+)
+
+STATIC_ASSET_SHARE_SQL = (
+    with_ctes(HITS)
+    + """, s(suffix) AS (VALUES ('.jpg'), ('.png'), ('.gif'), ('.js'), ('.css'), ('.json'), ('.ttf'))
+       SELECT s.suffix, count(h.line_no) AS hits, count(h.line_no) / (SELECT count(*) FROM hits) AS share
+       FROM s LEFT JOIN hits h ON ends_with(lower(h.uri), s.suffix) GROUP BY s.suffix"""
+)

@@ -9,6 +9,7 @@ from logweave.sources.hits import HIT_COLUMNS, LINE_KEY, invalid_hit_lines, pars
 from logweave.sources.json_lines import hits_as_json_lines, round_trip_mismatches, write_text_lines
 from logweave.sources.requests import REQUEST_COLUMNS, parse_requests, rejected_lines
 from logweave.sources.tables import read_hit_lines, read_request_lines
+from logweave.plans.sql_fragments import CLF, REQUESTS, with_ctes
 
 HITS_TABLE_COLUMNS = ["log_file", "line_no", "received_at", *HIT_COLUMNS, "extras"]
 
@@ -67,3 +68,31 @@ def run_write_cleaned_json(spark: SparkSession, base: str, out_dir: str) -> int:
 def hit_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Tracker lines that are not one JSON object, once per collector line, with the reason."""
     return invalid_hit_lines(read_hit_lines(spark, base))
+
+
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; the tests compare each query with its statement.
+HIT_QUARANTINE_SQL = (
+    r"""
+WITH raw AS (SELECT DISTINCT log_file, line_no, received_at, value FROM hit_lines),
+t AS (SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS t FROM raw)
+SELECT log_file, line_no, received_at, value,
+       CASE WHEN t = '' THEN 'empty' WHEN starts_with(value, '""" + "﻿" + r"""') THEN 'byte_order_mark'
+            WHEN starts_with(t, '[') THEN 'json_array' WHEN NOT starts_with(t, '{') THEN 'not_json'
+            ELSE 'malformed_json' END AS reason
+FROM t
+WHERE NOT (starts_with(t, '{') AND ends_with(t, '}') AND CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END)
+"""
+)
+
+INGEST_REQUEST_LINES_SQL = (
+    with_ctes(REQUESTS).replace(
+            "regexp_extract(value, '" + CLF + "', 4) AS server_time,",
+            "regexp_extract(value, '" + CLF + "', 2) AS client_id, regexp_extract(value, '" + CLF
+            + "', 3) AS user_id, regexp_extract(value, '" + CLF + "', 4) AS server_time, regexp_extract(value, '"
+            + CLF + "', 5) AS method, regexp_extract(value, '" + CLF + "', 7) AS protocol,",
+        )
+        + """SELECT log_file, line_no, host, client_id, user_id, server_time, method, endpoint, protocol,
+                  response_code, content_size, try_strptime(server_time, '%d/%b/%Y:%H:%M:%S %z') AS request_ts
+           FROM req"""
+)

@@ -17,6 +17,7 @@ from logweave.operators.joins import bounded_broadcast
 from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY
 from logweave.sources.tables import read_hit_lines
+from logweave.plans.sql_fragments import BLOCKED, HITS, with_ctes
 
 
 def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
@@ -273,3 +274,111 @@ def visitor_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed:
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.col("visitor_id"), F.lit(seed)), F.lit(scale))
     return hits.filter(u < F.lit(int(fraction * scale))).select(*LINE_KEY, "visitor_id")
+
+
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; the tests compare each query with its statement.
+ABNORMAL_IP_DAYS_SQL = (
+    with_ctes(HITS, BLOCKED)
+    + """SELECT client_ip, CAST(epoch_ms(log_ms) AS DATE) AS day, count(*) AS hits,
+              count(DISTINCT visitor_id) AS visitors, client_ip IN (SELECT address FROM app_block) AS blocked
+       FROM timed WHERE log_ms IS NOT NULL AND client_ip IS NOT NULL
+       GROUP BY 1, 2 HAVING count(*) >= 10000"""
+)
+
+APP_VERSION_ADOPTION_SQL = (
+    with_ctes(HITS)
+    + """, v AS (SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, app_version, visitor_id FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND app_version IS NOT NULL)
+       SELECT day, app_version, count(DISTINCT visitor_id) AS visitors,
+              count(DISTINCT visitor_id) / any_value(t.n) AS share
+       FROM v JOIN (SELECT day, count(DISTINCT visitor_id) AS n FROM v GROUP BY day) t USING (day)
+       GROUP BY day, app_version"""
+)
+
+DAILY_UNIQUE_VISITORS_SQL = (
+    with_ctes(HITS)
+    + """SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
+              count(DISTINCT member_id) AS members, count(DISTINCT client_ip) AS client_ips
+       FROM timed WHERE log_ms IS NOT NULL GROUP BY 1"""
+)
+
+DEDUPE_REDELIVERED_LINES_SQL = (
+    """SELECT log_file, line_no, any_value(received_at) AS received_at,
+       any_value(value) AS value, count(*) AS copies FROM hit_lines GROUP BY log_file, line_no"""
+)
+
+DEVICE_MIX_SQL = (
+    with_ctes(HITS)
+    + """SELECT os, manufacturer, network_type, count(*) AS hits, count(DISTINCT visitor_id) AS visitors
+       FROM hits GROUP BY ALL"""
+)
+
+DUPLICATE_LINE_REPORT_SQL = (
+    r"""WITH d AS (SELECT DISTINCT log_file, line_no, value FROM hit_lines),
+             f AS (SELECT log_file, count(*) AS rows, count(DISTINCT line_no) AS lines FROM hit_lines GROUP BY 1),
+             r AS (SELECT log_file, row_number() OVER (PARTITION BY value ORDER BY log_file, line_no) > 1 AS rep
+                   FROM d WHERE regexp_replace(value, '^\s+|\s+$', '', 'g') <> '')
+           SELECT f.log_file, f.rows, f.lines, f.rows - f.lines AS reloaded_rows,
+                  (SELECT count(*) FROM r WHERE r.log_file = f.log_file AND rep) AS repeated_text
+           FROM f"""
+)
+
+ERROR_RATE_BY_ENDPOINT_SQL = (
+    with_ctes(HITS)
+    + """SELECT split_part(uri, '?', 1) AS path, count(*) AS hits,
+              count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400) AS errors,
+              count(*) FILTER (WHERE TRY_CAST(status AS INTEGER) >= 400) / count(*) AS error_rate
+       FROM hits WHERE uri IS NOT NULL GROUP BY 1"""
+)
+
+HOURLY_TRAFFIC_SQL = (
+    with_ctes(HITS)
+    + """SELECT epoch_ms(log_ms - log_ms % 3600000) AS hour, count(*) AS hits,
+              count(DISTINCT visitor_id) AS visitors, count(*) FILTER (WHERE visitor_id IS NULL) AS anonymous_hits,
+              count(DISTINCT member_id) AS members
+       FROM timed WHERE log_ms IS NOT NULL GROUP BY 1"""
+)
+
+HOURLY_TRAFFIC_ANOMALIES_SQL = (
+    with_ctes(HITS)
+        + """, h AS (SELECT log_ms - log_ms % 3600000 AS hms, count(*) AS hits FROM timed
+                     WHERE log_ms IS NOT NULL GROUP BY 1),
+           s AS (SELECT hms, hits, avg(hits) OVER d AS mean, stddev_pop(hits) OVER d AS std FROM h
+                 WINDOW d AS (PARTITION BY (hms % 86400000) // 3600000))
+           SELECT epoch_ms(hms) AS hour, hits, mean, std,
+                  CASE WHEN std <> 0 THEN (hits - mean) / std END AS z,
+                  coalesce(abs(CASE WHEN std <> 0 THEN (hits - mean) / std END) > 3, false) AS anomaly FROM s"""
+)
+
+LATENESS_REPORT_SQL = (
+    with_ctes(HITS)
+    + """, b(bucket, lo, hi) AS (VALUES ('future', NULL, 0), ('under_1h', 0, 3600000),
+            ('1h_to_6h', 3600000, 21600000), ('6h_to_24h', 21600000, 86400000), ('over_24h', 86400000, NULL)),
+       l AS (SELECT epoch_ms(received_at) - log_ms AS late FROM timed WHERE log_ms IS NOT NULL)
+       SELECT b.bucket, count(l.late) AS hits, count(l.late) / (SELECT count(*) FROM l) AS share,
+              max(l.late) AS max_lateness_ms
+       FROM b LEFT JOIN l ON (b.lo IS NULL OR l.late >= b.lo) AND (b.hi IS NULL OR l.late < b.hi)
+       GROUP BY b.bucket"""
+)
+
+REFERER_HOSTS_SQL = (
+    with_ctes(HITS)
+    + r"""SELECT referer_host, count(*) AS hits, count(DISTINCT visitor_id) AS visitors FROM (
+         SELECT lower(regexp_extract(substr(referer, strpos(referer, '://') + 3), '^([^/?#:]*)', 1)) AS referer_host,
+                visitor_id FROM hits WHERE strpos(referer, '://') > 0)
+       GROUP BY ALL"""
+)
+
+RESPONSE_TIME_STATS_EXACT_SQL = (
+    with_ctes(HITS)
+        + r""", r AS (SELECT split_part(uri, '?', 1) AS path, TRY_CAST(response_time AS DOUBLE) AS rt FROM hits
+                   WHERE uri IS NOT NULL
+                     AND regexp_full_match(response_time, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')),
+              o AS (SELECT path, rt, row_number() OVER (PARTITION BY path ORDER BY rt) AS k,
+                           count(*) OVER (PARTITION BY path) AS n FROM r WHERE isfinite(rt))
+           SELECT path, any_value(n) AS n, avg(rt) AS mean_s,
+                  min(rt) FILTER (WHERE k >= ceil(0.5 * n)) AS p50_s,
+                  min(rt) FILTER (WHERE k >= ceil(0.95 * n)) AS p95_s, max(rt) AS max_s
+           FROM o GROUP BY path"""
+)

@@ -10,6 +10,7 @@ from logweave.operators import visitors as vis
 from logweave.operators.graph import connected_components
 from logweave.plans.common import load_hits, timed_hits
 from logweave.sources.hits import LINE_KEY
+from logweave.plans.sql_fragments import HITS, SESSIONS, with_ctes
 
 
 def tag_first_access(spark: SparkSession, base: str) -> DataFrame:
@@ -172,3 +173,123 @@ def identity_graph_components(spark: SparkSession, base: str) -> DataFrame:
         .join(per, "component")
         .select(ident.alias("visitor_id"), "person_id", "visitors", "members")
     )
+
+
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; the tests compare each query with its statement.
+BACKFILL_MEMBER_IDS_SQL = (
+    with_ctes(HITS)
+    + """, known AS (SELECT visitor_id, arg_min(member_id, (log_ms, log_file, line_no)) AS m
+                     FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND member_id IS NOT NULL
+                     GROUP BY visitor_id)
+       SELECT t.log_file, t.line_no, t.visitor_id, coalesce(t.member_id, k.m) AS member_id,
+              (t.member_id IS NULL AND k.m IS NOT NULL) AS filled
+       FROM timed t LEFT JOIN known k ON k.visitor_id = t.visitor_id WHERE t.log_ms IS NOT NULL"""
+)
+
+EXIT_PAGES_SQL = (
+    with_ctes(HITS)
+        + SESSIONS
+        + """SELECT last_path AS path, count(*) AS sessions, count(*) / (SELECT count(*) FROM st) AS share
+           FROM st GROUP BY 1"""
+)
+
+IDENTITY_GRAPH_COMPONENTS_SQL = (
+    with_ctes(HITS).replace("WITH ", "WITH RECURSIVE ", 1)
+        + """, e AS (SELECT DISTINCT 'v' || visitor_id AS a, 'm' || member_id AS b FROM hits
+                     WHERE visitor_id IS NOT NULL AND member_id IS NOT NULL),
+           u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+           nodes AS (SELECT DISTINCT 'v' || visitor_id AS node FROM hits WHERE visitor_id IS NOT NULL
+                     UNION SELECT b FROM e),
+           reach(node, other) AS (
+             SELECT node, node FROM nodes
+             UNION
+             SELECT reach.node, u.b FROM reach JOIN u ON u.a = reach.other),
+           comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node),
+           per AS (SELECT component, min(substr(node, 2)) FILTER (WHERE node LIKE 'v%') AS person_id,
+                          count(*) FILTER (WHERE node LIKE 'v%') AS visitors,
+                          count(*) FILTER (WHERE node LIKE 'm%') AS members FROM comp GROUP BY component)
+           SELECT substr(node, 2) AS visitor_id, person_id, visitors, members
+           FROM comp JOIN per USING (component) WHERE node LIKE 'v%'"""
+)
+
+LANDING_PAGES_SQL = (
+    with_ctes(HITS)
+        + SESSIONS
+        + """SELECT first_path AS path, count(*) AS sessions, count(*) FILTER (WHERE hits = 1) AS bounces,
+                  count(*) FILTER (WHERE hits = 1) / count(*) AS bounce_rate FROM st GROUP BY 1"""
+)
+
+MEMBER_CROSS_DEVICE_SQL = (
+    with_ctes(HITS)
+    + """SELECT member_id, count(DISTINCT visitor_id) AS visitor_count, count(DISTINCT os) AS os_count,
+              count(*) AS hits
+       FROM hits WHERE visitor_id IS NOT NULL AND member_id IS NOT NULL
+       GROUP BY member_id HAVING count(DISTINCT visitor_id) >= 2"""
+)
+
+NEW_VS_RETURNING_DAILY_SQL = (
+    with_ctes(HITS)
+    + """, d AS (SELECT DISTINCT visitor_id, CAST(epoch_ms(log_ms) AS DATE) AS day FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL),
+       f AS (SELECT visitor_id, min(day) AS first_day FROM d GROUP BY visitor_id)
+       SELECT d.day, count(*) FILTER (WHERE d.day = f.first_day) AS new_visitors,
+              count(*) FILTER (WHERE d.day > f.first_day) AS returning_visitors
+       FROM d JOIN f USING (visitor_id) GROUP BY d.day"""
+)
+
+PAGE_TRANSITIONS_SQL = (
+    with_ctes(HITS)
+        + SESSIONS
+        + """SELECT from_path, to_path, count(*) AS moves FROM (
+             SELECT lag(path) OVER w AS from_path, path AS to_path,
+                    lag(session_no) OVER w AS prev_session, session_no
+             FROM sn WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no))
+           WHERE prev_session = session_no GROUP BY ALL"""
+)
+
+SESSION_STATS_SQL = (
+    with_ctes(HITS)
+        + SESSIONS
+        + """SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, start_ms, end_ms,
+                  end_ms - start_ms AS duration_ms, hits, hits = 1 AS bounce FROM st"""
+)
+
+SESSIONIZE_VISITORS_SQL = (
+    with_ctes(HITS)
+    + """, g AS (SELECT log_file, line_no, visitor_id, log_ms,
+                  CASE WHEN lag(log_ms) OVER w IS NULL OR log_ms - lag(log_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+                FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL
+                WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no))
+       SELECT log_file, line_no, visitor_id, log_ms,
+              CAST(sum(s) OVER (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no) AS INTEGER) AS session_no
+       FROM g"""
+)
+
+TAG_FIRST_ACCESS_SQL = (
+    with_ctes(HITS)
+    + """, firsts AS (SELECT visitor_id, arg_min((log_file, line_no), (log_ms, log_file, line_no)) AS k
+                      FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL GROUP BY visitor_id)
+       SELECT t.log_file, t.line_no, t.visitor_id, t.log_ms,
+              CASE WHEN f.k IS NOT NULL THEN 1 ELSE 0 END AS first_access
+       FROM timed t LEFT JOIN firsts f ON f.visitor_id = t.visitor_id AND f.k = (t.log_file, t.line_no)
+       WHERE t.log_ms IS NOT NULL"""
+)
+
+VISITOR_MEMBER_CONFLICTS_SQL = (
+    with_ctes(HITS)
+        + """SELECT visitor_id, count(DISTINCT member_id) AS member_count,
+                  list_sort(list(DISTINCT member_id)) AS members,
+                  arg_min(member_id, (log_ms, log_file, line_no)) AS first_member
+           FROM timed WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND member_id IS NOT NULL
+           GROUP BY visitor_id HAVING count(DISTINCT member_id) >= 2"""
+)
+
+VISITOR_TIMELINE_SQL = (
+    with_ctes(HITS)
+    + """SELECT log_file, line_no, visitor_id, log_ms,
+              CASE WHEN visitor_id IS NOT NULL THEN row_number() OVER w END AS hit_no,
+              CASE WHEN visitor_id IS NOT NULL THEN log_ms - lag(log_ms) OVER w END AS gap_ms
+       FROM timed WHERE log_ms IS NOT NULL
+       WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no)"""
+)

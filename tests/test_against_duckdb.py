@@ -1,31 +1,31 @@
-"""Each query with a DuckDB statement returns exactly the statement's rows."""
+"""Each query with a DuckDB statement (a ``<QUERY>_SQL`` constant beside it) returns
+exactly the statement's rows, on the sf0.01 tables and on the odd tables."""
 
 import os
 
 import pytest
 
 from logweave.plans import cleaning, geo, hit_fields, ingest, traffic, visitors, web_report
-from logweave.plans.reference_sql import ORACLES
 from logweave.testing import diff, duckdb_frame, rows_of, spark_rows
 
 MODULES = [cleaning, geo, hit_fields, ingest, traffic, visitors, web_report]
 
-
-def query(name):
-    for m in MODULES:
-        fn = getattr(m, name, None)
-        if fn is not None and fn.__module__ == m.__name__:
-            return fn
-    raise KeyError(name)
+STATEMENTS = {
+    k[: -len("_SQL")].lower(): (getattr(m, k[: -len("_SQL")].lower()), getattr(m, k))
+    for m in MODULES
+    for k in dir(m)
+    if k.endswith("_SQL") and not k.startswith("_")
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_duckdb(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     if not os.path.isdir(base):
         pytest.skip(f"no {scale} tables")
-    df = query(name)(spark, base)
+    query, sql = STATEMENTS[name]
+    df = query(spark, base)
     a = spark_rows(df, df.columns)
-    b = rows_of(duckdb_frame(ORACLES[name], base), df.columns)
+    b = rows_of(duckdb_frame(sql, base), df.columns)
     assert a == b, diff(a, b)
