@@ -59,6 +59,27 @@ JSON_OPTIONS = {
 }
 
 
+def json_object_list(value: Column | str) -> Column:
+    """The trimmed line parsed as the single element of a JSON array of objects.
+
+    Wrapping the line in brackets makes the parser check the whole text: two
+    objects on one line, or text after the object, make it fail (NULL) or give
+    more than one element.  Lines that do not start with ``{`` and end with
+    ``}`` give NULL without parsing.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    t = trim_ws(v)
+    parsed = F.from_json(
+        F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS
+    )
+    return F.when(t.startswith("{") & t.endswith("}"), parsed)
+
+
+def single_object(objects: Column) -> Column:
+    """The map of a one-element list from :func:`json_object_list`, else NULL."""
+    return F.when(F.size(objects) == 1, F.element_at(objects, 1))
+
+
 def json_object_map(value: Column | str) -> Column:
     """Map of a line's top-level keys to their values as text, or NULL if the
     trimmed line is not a single JSON object.
@@ -66,10 +87,7 @@ def json_object_map(value: Column | str) -> Column:
     Strings give their content, numbers and booleans their text, objects and
     arrays compact JSON text, and JSON null a NULL value.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    t = trim_ws(v)
-    parsed = F.from_json(t, "map<string,string>", JSON_OPTIONS)
-    return F.when(t.startswith("{") & t.endswith("}"), parsed)
+    return single_object(json_object_list(value))
 
 
 def _field(m: Column, key: str) -> Column:
@@ -83,7 +101,8 @@ def with_attrs(lines: DataFrame) -> DataFrame:
     copy the JSON parse into later filters: every line is parsed exactly once.
     """
     others = [c for c in lines.columns]
-    return lines.select(*others, F.explode(F.array(json_object_map("value"))).alias("attrs"))
+    parsed = lines.select(*others, F.explode(F.array(json_object_list("value"))).alias("_objects"))
+    return parsed.withColumn("attrs", single_object(F.col("_objects"))).drop("_objects")
 
 
 def hits_from_attrs(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

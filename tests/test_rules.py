@@ -164,3 +164,10 @@ def test_set_fields(spark):
     assert out[1]["extras"] == {"k": "v"}
     salted = salt_unknown_keys(hits, "first_access", 16).collect()
     assert all((r["salt"] == 0) == (r["first_access"] is not None) for r in salted)
+
+
+def test_one_object_per_line(spark):
+    # Made-up lines: two objects on one line, text after the object, an array of objects.
+    values = ['{"unique":"a"}{"unique":"b"}', '{"unique":"a"} }', '{"unique":"a"},{"unique":"b"}', '{"unique":"ok"}']
+    hits = parse_hits(lines(spark, values)).collect()
+    assert [h["visitor_id"] for h in hits] == ["ok"]
