@@ -46,8 +46,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     de-duplication adds none.  Scans that already have enough splits (every
     large input) are left as they are.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return lines
+    if splits >= cores:
         return lines
     return lines.repartition(cores, "log_file", "line_no")
 
