@@ -117,6 +117,26 @@ def new_vs_returning_daily(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def visitor_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Per cohort (visitors whose first hit falls on a UTC day) and day offset: how many
+    of the cohort were active that many days later, and their share of the cohort."""
+    hits = timed_hits(spark, base, ["visitor_id"]).filter(F.col("visitor_id").isNotNull())
+    days = hits.groupBy("visitor_id", utc_day("log_ms").alias("day")).agg(F.lit(1).alias("_x"))
+    # At most one row per visitor and day, so the per-visitor window stays small.
+    days = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("visitor_id")))
+    active = days.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("visitors")
+    )
+    sizes = active.filter(F.col("day_offset") == 0).select("cohort_day", F.col("visitors").alias("cohort_size"))
+    return active.join(sizes, "cohort_day").select(
+        "cohort_day",
+        "day_offset",
+        "visitors",
+        "cohort_size",
+        (F.col("visitors") / F.col("cohort_size")).alias("share"),
+    )
+
+
 def visitor_member_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Visitors seen with two or more member ids, the case member backfill must decide."""
     hits = timed_hits(spark, base, ["visitor_id", "member_id"]).filter(
@@ -293,3 +313,14 @@ VISITOR_TIMELINE_SQL = (
        FROM timed WHERE log_ms IS NOT NULL
        WINDOW w AS (PARTITION BY visitor_id ORDER BY log_ms, log_file, line_no)"""
 )
+
+VISITOR_RETENTION_COHORTS_SQL = (
+    with_ctes(HITS)
+    + """, d AS (SELECT DISTINCT visitor_id, CAST(epoch_ms(log_ms) AS DATE) AS day FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL),
+       c AS (SELECT visitor_id, day, min(day) OVER (PARTITION BY visitor_id) AS cohort_day FROM d),
+       a AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_offset, count(*) AS visitors
+             FROM c GROUP BY ALL)
+       SELECT a.cohort_day, a.day_offset, a.visitors, s.visitors AS cohort_size, a.visitors / s.visitors AS share
+       FROM a JOIN a s ON s.cohort_day = a.cohort_day AND s.day_offset = 0"""
+)
