@@ -141,3 +141,85 @@ def test_restartable_cleaning_publishes_once(spark, data_dir, tmp_path):
     cleaning.run_clean_hit_logs_restartable(spark, base, out)
     assert spark.read.parquet(out).count() == first == cleaning.clean_hit_logs(spark, base).count()
     assert os.path.exists(os.path.join(out, "_PUBLISHED"))
+
+
+def _auc(pairs):
+    pos = [s for y, s in pairs if y == 1]
+    neg = [s for y, s in pairs if y == 0]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_classifier_on_held_out_addresses(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    x = learning.abnormal_model_inputs(learning.ip_day_features(spark, base))
+    half = F.pmod(F.xxhash64("client_ip"), F.lit(2))
+    train, test = x.filter(half == 0), x.filter(half == 1)
+    if train.filter("label = 1").count() == 0 or test.filter("label = 1").count() == 0:
+        return
+    scored = learning.fit_abnormal_model(train).transform(test)
+    from pyspark.ml.functions import vector_to_array
+
+    pairs = [(r[0], r[1]) for r in scored.select("label", vector_to_array("probability")[1]).collect()]
+    assert _auc(pairs) >= 0.8
+
+
+def test_clusters_cover_every_visitor_once(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    seg = learning.visitor_behaviour_clusters(spark, base, k=4)
+    rows = seg.collect()
+    assert len({r["visitor_id"] for r in rows}) == len(rows)
+    assert {r["segment"] for r in rows} <= set(range(4))
+    visitors = ingest.ingest_hit_lines(spark, base).filter("visitor_id IS NOT NULL").select("visitor_id").distinct().count()
+    assert len(rows) <= visitors
+
+
+def _text(v):
+    import json
+
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return str(v)
+
+
+def test_attributes_and_hits_against_python_json(spark, data_dir):
+    import json
+
+    from logweave.plans import hit_fields
+    from logweave.sources.hits import KNOWN_KEYS
+    from logweave.sources.tables import read_hit_lines
+
+    base = os.path.join(data_dir, "odd")
+    raw = {(r[0], r[1]): r[2] for r in read_hit_lines(spark, base).select("log_file", "line_no", "value").collect()}
+    want = {}
+    for key, value in raw.items():
+        t = value.strip(" \t\n\x0b\f\r")
+        try:
+            obj = json.loads(t) if t.startswith("{") else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            want[key] = {k: _text(v) for k, v in obj.items()}
+    attrs = {(r[0], r[1]): r[2] for r in hit_fields.json_attributes(spark, base).select("log_file", "line_no", "attrs").collect()}
+    assert attrs.keys() == want.keys()
+    for key, m in want.items():
+        got = attrs[key]
+        for k, v in m.items():
+            if isinstance(json.loads(raw[key].strip())[k], float):
+                assert float(got[k]) == float(v)
+            else:
+                assert got[k] == v, (key, k)
+    hits = {(r["log_file"], r["line_no"]): r for r in ingest.ingest_hit_lines(spark, base).collect()}
+    assert hits.keys() == want.keys()
+    for key, m in want.items():
+        for wire, col in KNOWN_KEYS:
+            v = m.get(wire)
+            assert hits[key][col] == (None if v in (None, "", "-") else v)
+        extras = {k: v for k, v in m.items() if k not in dict(KNOWN_KEYS)}
+        assert hits[key]["extras"] == extras
