@@ -60,19 +60,18 @@ JSON_OPTIONS = {
 
 
 def json_object_list(value: Column | str) -> Column:
-    """The trimmed line parsed as the single element of a JSON array of objects.
+    """The line parsed as the elements of a JSON array of objects.
 
-    Wrapping the line in brackets makes the parser check the whole text: two
-    objects on one line, or text after the object, make it fail (NULL) or give
-    more than one element.  Lines that do not start with ``{`` and end with
-    ``}`` give NULL without parsing.
+    The line is wrapped in brackets and parsed as ``array<map<string,string>>``:
+    surrounding white space is skipped by the parser, and anything that is not
+    exactly one object (two objects, text after the object, a bare string or
+    number, an array, a byte-order mark, an empty line) fails or gives other
+    than one element.  One parse, with no copy of the trimmed text.
     """
     v = F.col(value) if isinstance(value, str) else value
-    t = trim_ws(v)
-    parsed = F.from_json(
-        F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS
+    return F.from_json(
+        F.concat(F.lit("["), v, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS
     )
-    return F.when(t.startswith("{") & t.endswith("}"), parsed)
 
 
 def single_object(objects: Column) -> Column:
