@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,26 @@ def drop_unknown_time(hits: DataFrame, column: str = "log_time") -> DataFrame:
 
 
 def asset_suffix_match(uri: Column, suffixes=ASSET_SUFFIXES) -> Column:
-    """True when the lower-cased URI ends with one of the suffixes (query string not removed)."""
+    """True when the lower-cased URI ends with one of the suffixes (query string not removed).
+
+    Suffixes of the form ``.ext`` are tested with one set lookup of the text
+    after the URI's last dot; other suffixes with ``endswith``.
+    """
     low = F.lower(uri)
-    cond = F.lit(False)
-    for s in suffixes:
+    simple = [s[1:] for s in suffixes if re.fullmatch(r"\.[^.]+", s)]
+    others = [s for s in suffixes if not re.fullmatch(r"\.[^.]+", s)]
+    # A leading NUL keeps a URI without any dot from matching a bare extension.
+    cond = F.substring_index(F.concat(F.lit("\u0000"), low), ".", -1).isin(simple) if simple else F.lit(False)
+    for s in others:
         cond = cond | low.endswith(s)
     return cond
 
 
 def asset_suffix_match_as_written(uri: Column, suffixes=ASSET_SUFFIXES) -> Column:
-    """The legacy job's reversed test: a suffix ends with the lower-cased URI."""
-    low = F.lower(uri)
-    cond = F.lit(False)
-    for s in suffixes:
-        cond = cond | F.lit(s).endswith(low)
-    return cond
+    """The legacy job's reversed test: a suffix ends with the lower-cased URI, that is
+    the URI is one of the suffixes' non-empty tails."""
+    tails = sorted({s[i:] for s in suffixes for i in range(len(s))})
+    return F.lower(uri).isin(tails)
 
 
 def drop_static_assets(

@@ -81,7 +81,10 @@ class HitTableLoader:
         files = lines.select("log_file", "received_at").distinct()
         todo = files.join(bounded_broadcast(self.manifest()), ["log_file", "received_at"], "left_anti")
         lines = lines.join(bounded_broadcast(todo), ["log_file", "received_at"], "left_semi")
-        parsed = hits_from_attrs(with_attrs(lines).filter(F.col("attrs").isNotNull()))
+        parsed = hits_from_attrs(
+            with_attrs(lines).filter(F.col("attrs").isNotNull()),
+            columns=["visitor_id", "member_id", "remote_ip", "uri", "log_time"],
+        )
         new = (
             parsed.select(
                 *LINE_KEY,

@@ -104,17 +104,27 @@ def with_attrs(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("attrs", single_object(F.col("_objects"))).drop("_objects")
 
 
-def hits_from_attrs(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Turn a frame with ``attrs`` into typed hit columns plus ``extras``."""
+def hits_from_attrs(
+    df: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Turn a frame with ``attrs`` into typed hit columns plus ``extras``.
+
+    ``keep`` names the frame's own columns to carry; ``columns`` the hit columns
+    to extract (default: the 24 known ones and ``extras``).
+    """
     keep = keep if keep is not None else [c for c in df.columns if c not in ("value", "attrs")]
+    wanted = set(columns) if columns is not None else {*HIT_COLUMNS, "extras"}
     m = F.col("attrs")
     known = F.array(*[F.lit(k) for k in WIRE_NAMES])
-    extras = F.map_filter(m, lambda k, _v: ~F.array_contains(known, k))
-    return df.select(
-        *keep,
-        *[_field(m, key).alias(name) for key, name in KNOWN_KEYS],
-        extras.alias("extras"),
-    )
+    parts = [_field(m, key).alias(name) for key, name in KNOWN_KEYS if name in wanted]
+    if "extras" in wanted:
+        parts.append(F.map_filter(m, lambda k, _v: ~F.array_contains(known, k)).alias("extras"))
+    if not parts:
+        return df.select(*keep)
+    fields = F.struct(*parts)
+    # A one-row ``inline`` materialises every field once: later filters on a
+    # field read the column instead of repeating its map lookup.
+    return df.select(*keep, F.inline(F.array(fields)))
 
 
 def parse_hits(
@@ -138,7 +148,8 @@ def parse_hits(
     if dedupe and "extras" in columns:
         lines = lines.select("log_file", "line_no", "received_at", "value").distinct()
     parsed = with_attrs(lines).filter(F.col("attrs").isNotNull())
-    hits = hits_from_attrs(parsed).select(*LINE_KEY, *columns)
+    hit_cols = [c for c in columns if c in HIT_COLUMNS or c == "extras"]
+    hits = hits_from_attrs(parsed, columns=hit_cols).select(*LINE_KEY, *columns)
     return hits.distinct() if dedupe and "extras" not in columns else hits
 
 
