@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows; above
+# A dimension side is broadcast only when it has at most this many rows (narrow
+# dimension rows of under 100 bytes keep a broadcast under about 100 MB); above
 # that the join falls back to a shuffle join (with AQE's skew-join splitting).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
