@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import (
     first_hop,
-    trim_ws,
     referer_host,
+    trim_ws,
     url_path,
     utc_day,
     utc_hour,
 )
 from logweave.operators.joins import bounded_broadcast
 from logweave.plans.common import app_blocklist, load_hits, timed_hits
+from logweave.plans.sql_fragments import BLOCKED, HITS, with_ctes
 from logweave.sources.hits import LINE_KEY
 from logweave.sources.tables import read_hit_lines
-from logweave.plans.sql_fragments import BLOCKED, HITS, with_ctes
 
 
 def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.columns import first_hop, url_path, utc_day
+from logweave.functions.columns import url_path, utc_day
 from logweave.operators import visitors as vis
 from logweave.operators.graph import connected_components
 from logweave.plans.common import load_hits, timed_hits
-from logweave.sources.hits import LINE_KEY
 from logweave.plans.sql_fragments import HITS, SESSIONS, with_ctes
+from logweave.sources.hits import LINE_KEY
 
 
 def tag_first_access(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from logweave.sources.tables import LINES_SCHEMA
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, tzinfo=dt.timezone.utc)
@@ -41,4 +39,3 @@ def by_line(df, col):
     return [r[col] for r in df.orderBy("line_no").select(col).collect()]
 
 
-__all__ = ["F", "hit", "lines", "ms", "sorted_rows", "by_line", "T0"]
