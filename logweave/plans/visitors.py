@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import url_path, utc_day
 from logweave.operators import visitors as vis
 from logweave.operators.graph import connected_components
+from logweave.operators.joins import reliable_checkpoint
 from logweave.plans.common import load_hits, timed_hits
 from logweave.plans.sql_fragments import HITS, SESSIONS, with_ctes
 from logweave.sources.hits import LINE_KEY
@@ -137,6 +138,33 @@ def visitor_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Funnel steps of the shop: URI path prefixes of an item view, a cart call and an order confirmation.
+FUNNEL_STEPS = ("/shop/item", "/api/cart", "/order/confirm")
+
+
+def funnel_conversion(spark: SparkSession, base: str, steps=FUNNEL_STEPS) -> DataFrame:
+    """Per UTC day of session start: sessions, and sessions reaching each funnel step
+    after the previous one (a hit whose path starts with the step's prefix, at or
+    after the first hit of the previous step within the same session)."""
+    # The sessionized hits feed every step; materialise them once.
+    s = reliable_checkpoint(_sessions(spark, base, with_path=True).select("visitor_id", "session_no", "log_ms", "path"))
+    key = ["visitor_id", "session_no"]
+    sessions = s.groupBy(*key).agg(F.min("log_ms").alias("start_ms"))
+    reached = sessions
+    prev = None
+    for i, prefix in enumerate(steps, start=1):
+        hits = s.filter(F.col("path").startswith(prefix)).select(*key, "log_ms")
+        if prev is not None:
+            hits = hits.join(reached.select(*key, prev), key).filter(F.col("log_ms") >= F.col(prev))
+        step = hits.groupBy(*key).agg(F.min("log_ms").alias(f"_t{i}"))
+        reached = reached.join(step, key, "left")
+        prev = f"_t{i}"
+    counts = [F.count(F.col(f"_t{i}")).alias(f"step{i}_sessions") for i in range(1, len(steps) + 1)]
+    return reached.groupBy(utc_day("start_ms").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), *counts
+    )
+
+
 def visitor_member_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Visitors seen with two or more member ids, the case member backfill must decide."""
     hits = timed_hits(spark, base, ["visitor_id", "member_id"]).filter(
@@ -324,3 +352,18 @@ VISITOR_RETENTION_COHORTS_SQL = (
        SELECT a.cohort_day, a.day_offset, a.visitors, s.visitors AS cohort_size, a.visitors / s.visitors AS share
        FROM a JOIN a s ON s.cohort_day = a.cohort_day AND s.day_offset = 0"""
 )
+
+FUNNEL_CONVERSION_SQL = (
+    with_ctes(HITS)
+    + SESSIONS
+    + """, s1 AS (SELECT visitor_id, session_no, min(log_ms) AS t1 FROM sn
+                  WHERE starts_with(path, '/shop/item') GROUP BY ALL),
+       s2 AS (SELECT sn.visitor_id, sn.session_no, min(sn.log_ms) AS t2 FROM sn JOIN s1 USING (visitor_id, session_no)
+              WHERE starts_with(sn.path, '/api/cart') AND sn.log_ms >= s1.t1 GROUP BY ALL),
+       s3 AS (SELECT sn.visitor_id, sn.session_no, min(sn.log_ms) AS t3 FROM sn JOIN s2 USING (visitor_id, session_no)
+              WHERE starts_with(sn.path, '/order/confirm') AND sn.log_ms >= s2.t2 GROUP BY ALL)
+       SELECT CAST(epoch_ms(st.start_ms) AS DATE) AS day, count(*) AS sessions, count(s1.t1) AS step1_sessions,
+              count(s2.t2) AS step2_sessions, count(s3.t3) AS step3_sessions
+       FROM st LEFT JOIN s1 USING (visitor_id, session_no) LEFT JOIN s2 USING (visitor_id, session_no)
+            LEFT JOIN s3 USING (visitor_id, session_no) GROUP BY 1"""
+)
