@@ -29,3 +29,11 @@ def test_matches_duckdb(spark, data_dir, name, scale):
     a = spark_rows(df, df.columns)
     b = rows_of(duckdb_frame(sql, base), df.columns)
     assert a == b, diff(a, b)
+
+
+def test_abnormal_days_with_a_low_threshold(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    df = traffic.abnormal_ip_days(spark, base, threshold=40)
+    a = spark_rows(df, df.columns)
+    b = rows_of(duckdb_frame(traffic.ABNORMAL_IP_DAYS_SQL.replace("10000", "40"), base), df.columns)
+    assert a and a == b, diff(a, b)
