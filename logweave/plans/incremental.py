@@ -3,8 +3,9 @@
 Both tables are stored as Parquet folders partitioned by a hash bucket of their
 key.  A load touches only the buckets of the keys it brings: those buckets are
 read, merged with the new rows, materialised in the shared checkpoint folder
-and written back with dynamic partition overwrite, so the cost of a load
-grows with the load, not with the table.  Every merge is a pure function of
+and written as a new version of just those buckets (readers take each bucket's
+latest version; nothing is overwritten or deleted), so the cost of a load grows
+with the load, not with the table.  Every merge is a pure function of
 the old rows and the new rows (minimum load time, earliest member, sums over
 distinct lines), so applying loads in any order, or applying one twice, gives
 the same final table as loading everything at once.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import log_ms
 from logweave.operators.joins import bounded_broadcast, checkpoint_dir, reliable_checkpoint
 from logweave.sources.hits import LINE_KEY, hits_from_attrs, invalid_hit_lines, with_attrs
-from logweave.sources.publish import exists
+from logweave.sources.versioned import exists, next_version, read_latest, write_version
 
 HIT_TABLE_SCHEMA = (
     "log_file string, line_no bigint, loaded_at timestamp, visitor_id string, member_id string, "
@@ -39,13 +40,19 @@ def _bucket(col: str, buckets: int):
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Append-only folders (manifest, quarantine)."""
     if not exists(spark, path):
         return spark.createDataFrame([], f"{schema}, bucket int")
     return spark.read.schema(f"{schema}, bucket int").parquet(path)
 
 
+def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Versioned bucket tables: each bucket's latest version."""
+    return read_latest(spark, path, schema, "bucket", "int")
+
+
 def _write_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    write_version(df, path, next_version(df.sparkSession, path), ("bucket",))
 
 
 class HitTableLoader:
@@ -66,7 +73,7 @@ class HitTableLoader:
         checkpoint_dir(spark)
 
     def table(self) -> DataFrame:
-        return _read(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).drop("bucket")
+        return _latest(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).drop("bucket")
 
     def quarantine(self) -> DataFrame:
         """Quarantined lines, once each (a load retried after a crash may have written twice)."""
@@ -103,7 +110,7 @@ class HitTableLoader:
         new = reliable_checkpoint(new)
         # At most ``buckets`` rows, so these broadcasts are bounded by the layout.
         touched = new.select("bucket").distinct()
-        old = _read(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).join(
+        old = _latest(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).join(
             F.broadcast(touched), "bucket", "left_semi"
         )
         inserted = new.join(old.select(*LINE_KEY), LINE_KEY, "left_anti")
@@ -134,7 +141,7 @@ class VisitorMemberMap:
         checkpoint_dir(spark)
 
     def table(self) -> DataFrame:
-        m = _read(self.spark, self.map_dir, MAP_SCHEMA)
+        m = _latest(self.spark, self.map_dir, MAP_SCHEMA)
         return m.select("visitor_id", "member_id", "member_ids", "first_ms", "last_ms", "hits")
 
     def merge(self, new_hits: DataFrame) -> None:
@@ -156,14 +163,14 @@ class VisitorMemberMap:
         pairs_new = h.filter(F.col("member_id").isNotNull()).select("visitor_id", "member_id").distinct()
         pairs_new = pairs_new.withColumn("bucket", _bucket("visitor_id", self.buckets))
         pairs = (
-            _read(self.spark, self.pairs_dir, PAIRS_SCHEMA)
+            _latest(self.spark, self.pairs_dir, PAIRS_SCHEMA)
             .join(F.broadcast(touched), "bucket", "left_semi")
             .unionByName(pairs_new)
             .distinct()
         )
         pairs = reliable_checkpoint(pairs)
         counts = pairs.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("member_ids"))
-        old = _read(self.spark, self.map_dir, MAP_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
+        old = _latest(self.spark, self.map_dir, MAP_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
         both = old.drop("member_ids").unionByName(per)
         earliest = F.min(
             F.when(
