@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from logweave.sources.versioned import exists
+
 MARKER = "_PUBLISHED"
 
 
@@ -26,11 +28,6 @@ def attempt_id() -> str:
     return uuid.uuid4().hex
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_published(spark: SparkSession, out_dir: str) -> bool:
     return exists(spark, f"{out_dir}/{MARKER}")
 
