@@ -263,6 +263,13 @@ def dedupe_redelivered_lines(spark: SparkSession, base: str) -> DataFrame:
     return raw.groupBy(*LINE_KEY, "received_at", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def run_dedupe_redelivered_lines(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Write the de-duplicated collector lines as a Parquet table in the new folder
+    ``out_dir`` (failing if it exists)."""
+    dedupe_redelivered_lines(spark, base).write.mode("errorifexists").parquet(out_dir)
+    return out_dir
+
+
 def visitor_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Every hit of a repeatable ~``fraction`` sample of visitors.
 

@@ -223,3 +223,12 @@ def test_attributes_and_hits_against_python_json(spark, data_dir):
             assert hits[key][col] == (None if v in (None, "", "-") else v)
         extras = {k: v for k, v in m.items() if k not in dict(KNOWN_KEYS)}
         assert hits[key]["extras"] == extras
+
+
+def test_dedupe_table_written_once(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "lines")
+    traffic.run_dedupe_redelivered_lines(spark, base, out)
+    written = spark.read.parquet(out)
+    assert written.count() == written.select("log_file", "line_no").distinct().count()
+    assert written.agg(F.sum("copies")).first()[0] == spark.read.parquet(os.path.join(base, "hit_lines.parquet")).count()
