@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import packing, repeated_passages, toxicity
+from logweave.llm import licenses, packing, repeated_passages, toxicity
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -39,3 +39,25 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by steps of two bits or fewer."""
     return near.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, in fixed phrases and by longer notices."""
+    scanned = licenses.license_spans(corpus_table(spark, folder, "documents"))
+    fixed = F.filter("notices", lambda n: n["phrase"].isin(list(licenses.PHRASES)))
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    starts = F.transform("fixed", lambda n: n["first"])
+    return scanned.withColumn("fixed", fixed).select(
+        "doc_id",
+        "n_words",
+        F.size("fixed").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(F.col("fixed")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+        "notices",
+    )
