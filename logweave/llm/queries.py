@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import licenses, packing, repeated_passages, toxicity
+from logweave.llm import licenses, packing, repeated_passages, toxicity, vector_search
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -61,3 +61,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
         "notices",
     )
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in units of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = corpus_table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("vector"))
+    return vector_search.top_inner_products(vectors, vectors.filter("vec_id % 100 = 0"))
