@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import licenses, packing, repeated_passages, toxicity, vector_search
+from logweave.llm import language_model, licenses, packing, repeated_passages, toxicity, vector_search
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -69,3 +69,10 @@ def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = corpus_table(spark, folder, "embeddings").filter(finite).select("vec_id", whole.alias("vector"))
     return vector_search.top_inner_products(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of the documents is held out of learning."""
+    docs = corpus_table(spark, folder, "documents")
+    scored = language_model.document_probabilities(docs, ~held_out("doc_id", 10))
+    return scored.withColumn("held_out", held_out("doc_id", 10))
