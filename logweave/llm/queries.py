@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import language_model, licenses, packing, repeated_passages, toxicity, vector_search
+from logweave.llm import language_model, licenses, main_text, packing, repeated_passages, toxicity, vector_search
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -76,3 +76,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     scored = language_model.document_probabilities(docs, ~held_out("doc_id", 10))
     return scored.withColumn("held_out", held_out("doc_id", 10))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, footers and the like."""
+    pages = corpus_table(spark, folder, "pages")
+    text = main_text.main_text(main_text.fit_trees(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
