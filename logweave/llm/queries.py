@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import language_model, licenses, main_text, packing, repeated_passages, toxicity, vector_search
+from logweave.llm import language_model, licenses, main_text, packing, repeated_passages, subwords, toxicity, vector_search
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -83,3 +83,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = corpus_table(spark, folder, "pages")
     text = main_text.main_text(main_text.fit_trees(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, with their number."""
+    encoded = subwords.encode_documents(corpus_table(spark, folder, "documents"))
+    return encoded.withColumn("n_ids", F.size("ids").cast("long"))
