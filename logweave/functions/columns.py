@@ -48,7 +48,7 @@ def log_ms(log_time: Column | str, tz: str = "UTC") -> Column:
     t = _col(log_time)
     clock = F.concat(F.substring_index(t, " ", 1), F.lit(" " + tz))
     parsed = F.unix_millis(F.try_to_timestamp(clock, F.lit(CLOCK_TEXT_FORMAT + " VV")))
-    return F.when(t.rlike(r"^[0-9]{1,15}$"), t.cast("bigint")).otherwise(parsed)
+    return F.when(t.rlike(r"^[0-9]{1,15}\z"), t.cast("bigint")).otherwise(parsed)
 
 
 def utc_day(ms: Column | str) -> Column:
@@ -83,7 +83,7 @@ def first_hop(remote_ip: Column | str) -> Column:
 
 
 _OCTET = r"([0-9]{1,3})"
-_IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"$"
+_IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"\z"
 
 
 def ipv4_number(ip: Column | str) -> Column:

@@ -32,7 +32,7 @@ def _signature(e: DataFrame):
     return (row["n"], row["x"], row["s"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
@@ -44,7 +44,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = _normalize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     e = reliable_checkpoint(e)
     sig = _signature(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour above x links to the smallest node around x.
         adj = _both_ways(e)
         low = adj.groupBy("x").agg(F.min("y").alias("m")).withColumn("m", F.least("x", "m"))
@@ -82,7 +82,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
     Pages are all ``src`` and ``dst`` values.  Ranks start at 1/N; a page with no
     out-links spreads its rank evenly over all pages.  Each iteration's ranks
     are checkpointed, so the plan (and the dangling-mass sum) never grows with
-    the iteration count.  Returns ``page, rank``.
+    the iteration count.  Returns ``page, rank``; no rows without links.
     """
     pages = (
         links.select(F.col("src").alias("page"))
@@ -93,6 +93,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
     pages = pages.join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("_has_out")), "page", "left")
     pages = reliable_checkpoint(pages.select("page", F.coalesce("_has_out", F.lit(False)).alias("_has_out")))
     n = pages.count()
+    if not n:
+        return pages.select("page", F.lit(0.0).alias("rank"))
     edges = links.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
     )

@@ -1,8 +1,8 @@
 """Publish a finished output folder exactly once.
 
 A job writes into a fresh staging folder of its own.  When the write has
-finished, the staging folder is renamed to the final name and a completion
-marker is written inside it.  Readers use only a folder with the marker, so
+finished, a completion marker is written inside the staging folder, which is then
+renamed to the final name.  Readers use only a folder with the marker, so
 they never see partial output; a restart after a stop finds either the marked
 folder (nothing to do) or no final folder (run again into a new staging folder).
 """
@@ -33,12 +33,12 @@ def is_published(spark: SparkSession, out_dir: str) -> bool:
 
 
 def publish(spark: SparkSession, staging: str, out_dir: str) -> None:
-    """Rename the finished ``staging`` folder to ``out_dir`` and mark it complete."""
+    """Mark the finished ``staging`` folder complete and rename it to ``out_dir``."""
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, out_dir)
     if fs.exists(dst):
         raise FileExistsError(f"{out_dir} exists and is not a published output of this job")
+    _, marker = _fs(spark, f"{staging}/{MARKER}")
+    fs.create(marker, True).close()
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {out_dir}")
-    _, marker = _fs(spark, f"{out_dir}/{MARKER}")
-    fs.create(marker, False).close()

@@ -1,0 +1,56 @@
+"""Writes stopped half-way neither double nor lose rows; texts with a final line break are no numbers."""
+
+import os
+import shutil
+
+from pyspark.sql import functions as F
+
+from logweave.functions.columns import ipv4_number, log_ms
+from logweave.operators.graph import connected_components, pagerank
+from logweave.sources import publish, versioned
+from logweave.streaming import sinks
+
+
+def leave_unfinished(folder):
+    """A second attempt whose files were written but never committed (made up for the test)."""
+    done = next(n for n in os.listdir(folder) if n.startswith("attempt="))
+    shutil.copytree(f"{folder}/{done}", f"{folder}/attempt=unfinished", ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+
+
+def test_unfinished_batches_are_not_read(spark, tmp_path):
+    table = str(tmp_path / "batches")
+    assert sinks.read_batches(spark, table, "id bigint").count() == 0
+    for batch in (0, 1):
+        sinks.write_batch(spark.range(10), table, batch)
+    leave_unfinished(sinks.batch_folder(table, 0))
+    assert sinks.read_batches(spark, table, "id bigint").count() == 20
+    assert sinks.read_batches(spark, table, "id bigint", before=1).count() == 10
+
+
+def test_unfinished_versions_do_not_hide_finished_ones(spark, tmp_path):
+    table = str(tmp_path / "versions")
+    rows = spark.range(10).withColumn("bucket", F.lit(1))
+    versioned.write_version(rows, table, 1, ("bucket",))
+    versioned.write_version(rows.limit(3), table, 2, ("bucket",))
+    attempt = next(n for n in os.listdir(versioned.version_folder(table, 2)) if n.startswith("attempt="))
+    os.remove(f"{versioned.version_folder(table, 2)}/{attempt}/_SUCCESS")
+    assert versioned.read_latest(spark, table, "id bigint", "bucket", "int").count() == 10
+
+
+def test_a_published_folder_is_complete_as_soon_as_it_exists(spark, tmp_path):
+    staging, out = str(tmp_path / "staging"), str(tmp_path / "out")
+    spark.range(3).write.parquet(staging)
+    # A stop between the marker and the rename leaves a marked staging folder.
+    open(f"{staging}/{publish.MARKER}", "w").close()
+    publish.publish(spark, staging, out)
+    assert publish.is_published(spark, out) and spark.read.parquet(out).count() == 3
+
+
+def test_a_final_line_break_is_not_ignored(spark):
+    rows = spark.createDataFrame([("1709510400000", "1.2.3.4"), ("1709510400000\n", "1.2.3.4\n")], "t string, ip string")
+    assert [tuple(r) for r in rows.select(log_ms("t"), ipv4_number("ip")).collect()] == [(1709510400000, 16909060), (None, None)]
+
+
+def test_graphs_without_links(spark):
+    assert pagerank(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
+    assert connected_components(spark.range(2).toDF("node"), spark.createDataFrame([], "src bigint, dst bigint")).count() == 2
