@@ -59,24 +59,30 @@ JSON_OPTIONS = {
 }
 
 
+# Follows each line in the parsed array.  A line that closes the array itself hides it.
+END_OF_LINE = '{" end of line ":""}'
+
+
 def json_object_list(value: Column | str) -> Column:
     """The line parsed as the elements of a JSON array of objects.
 
-    The line is wrapped in brackets and parsed as ``array<map<string,string>>``:
+    The line is wrapped in brackets, followed by an object that marks its end, and
+    parsed as ``array<map<string,string>>``:
     surrounding white space is skipped by the parser, and anything that is not
     exactly one object (two objects, text after the object, a bare string or
     number, an array, a byte-order mark, an empty line) fails or gives other
-    than one element.  One parse, with no copy of the trimmed text.
+    than two elements.  One parse, with no copy of the trimmed text.
     """
     v = F.col(value) if isinstance(value, str) else value
     return F.from_json(
-        F.concat(F.lit("["), v, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS
+        F.concat(F.lit("["), v, F.lit(f",{END_OF_LINE}]")), "array<map<string,string>>", JSON_OPTIONS
     )
 
 
 def single_object(objects: Column) -> Column:
-    """The map of a one-element list from :func:`json_object_list`, else NULL."""
-    return F.when(F.size(objects) == 1, F.element_at(objects, 1))
+    """The line's map from :func:`json_object_list` if it holds exactly one object, else NULL."""
+    marked = F.map_contains_key(F.try_element_at(objects, F.lit(2)), " end of line ")
+    return F.when((F.size(objects) == 2) & marked, F.element_at(objects, 1))
 
 
 def json_object_map(value: Column | str) -> Column:

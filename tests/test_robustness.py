@@ -1,4 +1,4 @@
-"""Writes stopped half-way neither double nor lose rows; texts with a final line break are no numbers."""
+"""Writes stopped half-way neither double nor lose rows; malformed texts are no numbers and no objects."""
 
 import os
 import shutil
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import ipv4_number, log_ms
 from logweave.operators.graph import connected_components, pagerank
 from logweave.sources import publish, versioned
+from logweave.sources.hits import json_object_map
 from logweave.streaming import sinks
 
 
@@ -51,6 +52,13 @@ def test_a_final_line_break_is_not_ignored(spark):
     assert [tuple(r) for r in rows.select(log_ms("t"), ipv4_number("ip")).collect()] == [(1709510400000, 16909060), (None, None)]
 
 
+def test_text_after_an_object_is_rejected(spark):
+    # Made-up lines; only the first two hold exactly one object.
+    lines = ['{"a":"1"}', ' {"a":{"b":[1]}} ', '{"a":"1"}] junk', '{"a":"1"},{}] junk', '{"a":"1"},{"b":"2"}', '{"a":"1"} x', "", "[]", "{}]"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, value string")
+    assert [r[0] for r in rows.filter(json_object_map("value").isNotNull()).orderBy("i").collect()] == [0, 1]
+
+
 def test_graphs_without_links(spark):
     assert pagerank(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
     assert connected_components(spark.range(2).toDF("node"), spark.createDataFrame([], "src bigint, dst bigint")).count() == 2
