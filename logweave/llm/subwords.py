@@ -9,6 +9,8 @@ which a higher-order aggregate carries out on the lattice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,11 @@ def words_in(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.regexp_extract_all(marked, F.lit(f"{SPACE}+[^{SPACE}]*"), F.lit(0)))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _merged(size: Column, edges: Column) -> Column:
     """Cuts that remain when neighbours are merged, highest score and then leftmost first."""
 
@@ -38,8 +45,7 @@ def _merged(size: Column, edges: Column) -> Column:
             return (at > 0) & (F.get(cuts, at + 1) == e["end"])
 
         best = F.array_max(F.transform(F.filter(edges, joins_neighbours), lambda e: F.struct(e["score"], -e["start"], e["end"])))
-        first, end = -best["col2"], best["end"]
-        return F.when(best.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= first) | (c >= end)))
+        return _let(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= -b["col2"]) | (c >= b["end"]))))
 
     return F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), merge)
 
@@ -50,12 +56,16 @@ def encode_words(words: DataFrame, model_file: str | None = None) -> DataFrame:
     # The vocabulary, which has a fixed size.
     table = F.broadcast(spark.createDataFrame([(p, i, pieces.scores[p]) for p, i in pieces.ids.items()], "piece string, id int, score double"))
     size = F.char_length("word")
-    short = words.filter(size <= LONGEST_WORD)
+    # Dealt by word first: words are much smaller than their edges, which then stay in place.
+    short = words.filter(size <= LONGEST_WORD).repartition("word")
     starts = short.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(size, F.col("start") + pieces.longest))).alias("end"))
     found = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece")
-    lattice = found.groupBy("word").agg(F.collect_list(F.struct("start", "end", "score", "id")).alias("edges"))
-    cuts = _merged(size, F.filter("edges", lambda e: e["end"] - e["start"] > 1))
+    edge = F.struct("start", "end", "score", "id")
+    lattice = found.groupBy("word").agg(
+        F.collect_list(edge).alias("edges"), F.collect_list(F.when(F.col("end") - F.col("start") > 1, edge)).alias("merges")
+    )
+    cuts = _merged(size, F.col("merges"))
 
     def ids_between(start: Column, end: Column) -> Column:
         known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))
