@@ -57,7 +57,8 @@ def _close_pairs(shared: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple
     left, right = [], []
     at, step = np.arange(len(prints)), 1
     while len(at := at[at + step < end_of[at]]):
-        close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+        # Of a signed number, the bits of its absolute value would be counted.
+        close = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_bits]
         left.append(prints[close])
         right.append(prints[close + step])
         step += 1

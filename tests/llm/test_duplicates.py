@@ -76,6 +76,14 @@ def test_close_fingerprints_are_exactly_the_close_pairs(spark, bits):
     assert {frozenset(r) for r in found} == expected
 
 
+def test_the_highest_bit_counts_like_any_other(spark):
+    near = [0, *((1 << 63 | 1 << b) - (1 << 64) for b in range(63))]
+    found = close_fingerprints(spark.createDataFrame([(p,) for p in (*near, -(1 << 61))], "fingerprint long"), 2).collect()
+    links = {frozenset(r) for r in found}
+    assert {frozenset((0, p)) for p in near[1:]} <= links
+    assert frozenset((0, -(1 << 61))) not in links
+
+
 def test_near_duplicates_group_over_steps(spark):
     rng = random.Random(5)
     words = [f"w{rng.randrange(5000)}" for _ in range(400)]
