@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import texts_of
+from logweave.llm.tables import stored, texts_of
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁɡαβεικνορτυχ", "abekmhopctyxijsdgabeikvoptux", strict=True))
@@ -32,6 +33,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish",
 
 WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 4, 8
+# Toxic texts that a term must occur in.
+FEWEST = 3
 
 
 def fold(text: str) -> str:
@@ -94,37 +97,38 @@ class Matcher:
         return math.log1p(evidence), math.log1p(evidence * 1000 / (len(text) + 200))
 
 
-def choose_terms(
-    rows: list[tuple[int, list[str]]], clean_counts: dict[str, int], clean_docs: int, max_terms: int, enough: int = 3
-) -> dict[str, float]:
+def choose_terms(rows: list[np.ndarray], terms: list[str], clean_counts: list[int], clean_docs: int, max_terms: int) -> dict[str, float]:
     """Weighted terms that mark toxic documents.
 
-    ``rows`` holds each toxic document's candidate terms.  Terms are chosen greedily by
-    the documents they explain; each chosen term halves what a document still counts
-    for, so a term that only occurs beside stronger ones (as in copies) is not chosen.
+    ``rows`` holds each toxic document's candidates as places in ``terms``.  Terms are
+    chosen greedily by the documents they explain; each chosen term halves what a document
+    still counts for, so a term that only occurs beside stronger ones is not chosen.
     The weight is the smoothed logarithm of toxic to clean frequency.
     """
-    where = defaultdict(list)
-    for i, (_, terms) in enumerate(rows):
-        for term in terms:
-            where[term].append(i)
-    where = {t: np.array(ids) for t, ids in where.items() if len(ids) >= enough}
+    if not terms:
+        return {}
+    held = np.concatenate(rows)
+    owners = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[np.argsort(held, kind="stable")]
+    where = np.split(owners, np.cumsum(np.bincount(held, minlength=len(terms)))[:-1])
     need, chosen = np.ones(len(rows)), {}
-    gains = {t: float(len(ids)) for t, ids in where.items()}
-    while gains and len(chosen) < max_terms:
+    # Of equal gains, the shortest term comes first.
+    queue = [(-float(len(where[i])), len(t), t, i) for i, t in enumerate(terms)]
+    heapify(queue)
+    while queue and len(chosen) < max_terms:
         # A gain only falls, so the best term is known once its fresh gain beats the other old ones.
-        term = max(gains, key=lambda t: (gains[t], -len(t), t))
-        fresh = float(need[where[term]].sum()) * (1 - clean_counts.get(term, 0) / max(1, clean_docs) * 20)
-        if fresh < gains[term] - 1e-9:
-            gains[term] = fresh
+        gain, size, term, i = heappop(queue)
+        if any(term.startswith(c) or c.startswith(term) for c in chosen):
             continue
-        if fresh < max(1.5, enough / 2):
+        fresh = float(need[where[i]].sum()) * (1 - clean_counts[i] / max(1, clean_docs) * 20)
+        if fresh < -gain - 1e-9:
+            heappush(queue, (-fresh, size, term, i))
+            continue
+        if fresh < FEWEST / 2:
             break
-        toxic_rate = (len(where[term]) + 0.5) / (len(rows) + 1)
-        clean_rate = (clean_counts.get(term, 0) + 0.5) / (clean_docs + 1)
+        toxic_rate = (len(where[i]) + 0.5) / (len(rows) + 1)
+        clean_rate = (clean_counts[i] + 0.5) / (clean_docs + 1)
         chosen[term] = max(0.1, math.log(toxic_rate / clean_rate))
-        need[where[term]] /= 2
-        gains = {t: g for t, g in gains.items() if not t.startswith(term) and not term.startswith(t)}
+        need[where[i]] /= 2
     return chosen
 
 
@@ -153,14 +157,15 @@ def fit_toxicity(
     """Learn a model from documents with a label (``doc_id, toxic``).
 
     It learns from a sample of about ``max_documents`` labelled documents, chosen by a
-    hash of their ids.  Labels that are null or without a document are ignored; where no
-    document is labelled as toxic, the model scores every text alike, near 0.
+    hash of their ids.  Copies of a text count once, so that none outweighs the others.
+    Labels that are null or without a document are ignored; where no term marks the
+    documents labelled as toxic, the model scores every text alike, near 0.
     """
     known = labels.select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic is not null")
     share = max_documents / max(max_documents, known.count())
     # At most about ``max_documents`` rows of two numbers each.
     sample = F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))))
-    rows = texts_of(docs, id_col, text_col).join(sample, "doc_id").select("toxic", "text")
+    rows = stored(texts_of(docs, id_col, text_col).join(sample, "doc_id").select("toxic", "text").distinct(), "labelled-texts")
 
     def count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,16 +186,17 @@ def fit_toxicity(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     precise = F.col("toxic") * max(1, clean_docs) > F.col("clean") * toxic_docs * 20
-    enough = 3 if toxic_docs >= 20 else 1
-    candidates = counts.filter((F.col("toxic") >= enough) & precise).orderBy(F.desc("toxic"), "term").limit(20 * max_terms)
-    clean_counts = {r["term"]: r["clean"] for r in candidates.select("term", "clean").collect()}
+    candidates = counts.filter((F.col("toxic") >= FEWEST) & precise).select("term", "clean").toPandas()
+    places = {t: i for i, t in enumerate(candidates["term"])}
 
     def candidates_in(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(word_starts(t) & clean_counts.keys()))
+        return texts.map(lambda t: [places[s] for s in word_starts(t) if s in places])
 
-    in_doc = F.pandas_udf(candidates_in, "array<string>")
-    toxic_rows = [(1, r[0]) for r in rows.filter("toxic = 1").select(in_doc("text")).toLocalIterator()]
-    model = ToxicityModel(choose_terms(toxic_rows, clean_counts, clean_docs, max_terms, enough))
+    in_doc = F.pandas_udf(candidates_in, "array<int>")
+    toxic_rows = [np.array(r[0], dtype=np.int32) for r in rows.filter("toxic = 1").select(in_doc("text")).toLocalIterator()]
+    model = ToxicityModel(choose_terms(toxic_rows, list(places), candidates["clean"].tolist(), clean_docs, max_terms))
+    if not model.weights:
+        return model
 
     measured = np.array([tuple(r) for r in rows.select("toxic", _features(model)("text").alias("f")).select("toxic", "f.*").collect()])
     model.bias, model.slopes = fit_curve(measured[:, 1:], (measured[:, 0] == 1).astype(float))

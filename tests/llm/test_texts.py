@@ -36,6 +36,22 @@ def test_toxicity_is_learned_from_labels(spark):
     assert scores[902] >= 0.5 > scores[900] == scores[901]
 
 
+def test_copies_of_one_long_text_do_not_crowd_out_the_lexicon(spark):
+    rng = random.Random(6)
+    insults, plain, long = ([("".join(rng.choices("bcdfghklmnpr", k=9))) for _ in range(n)] for n in (10, 300, 2000))
+    rows = [(" ".join([*rng.choices(plain, k=40), *([insults[i % 10]] if i < 80 else [])]), int(i < 80)) for i in range(400)]
+    rows += [(" ".join(long), 1)] * 60
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    found = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).weights
+    assert len(found) <= 10 and all(any(i.startswith(t) for t in found) for i in insults)
+
+
+def test_a_term_needs_as_many_texts_in_a_small_table(spark):
+    rows = [("vilething one", 1), ("vilething two", 1), ("vilething badperson", 1), ("badperson", 1), *((f"plain {i}", 0) for i in range(30))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    assert [t[:4] for t in fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).weights] == ["vile"]
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
