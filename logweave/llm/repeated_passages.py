@@ -14,29 +14,44 @@ from logweave.llm.tables import stored, texts_of
 
 # A part ends at a line break, after a sentence's end, and before a capitalised word, because
 # passages are also pasted into the middle of a line.
-BREAK = re.compile(r"\n+|(?<=[.!?…。])\s+|\s+(?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ])")
+BREAK = re.compile(r"\n+|(?<=[.!?…。])\s+|\s+(?=[A-ZÀ-ÖØ-Þ](?![A-ZÀ-ÖØ-Þ]))")
 
 
-def parts_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """``start, end, words, digest`` of each part with at least ``min_words`` words.
+def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int, bool]]:
+    """``start, end, first_word, end_word, digest, again`` of each unit, in order.
 
-    Offsets count characters.  The digest ignores case and the kind of white space.
+    A unit is a part with at least ``min_words`` words, or a shorter part joined with as
+    many of the parts after it, or before it, as it takes to reach them.  So units overlap,
+    and all words of a passage lie in units that do not depend on the text around it.
+    ``start`` and ``end`` count characters, ``first_word`` and ``end_word`` words.  The
+    digest ignores case and the kind of white space; ``again`` marks units that the text
+    holds before this one.
     """
-    start = 0
+    words, parts, start = [], [], 0
     breaks = [m.span() for m in BREAK.finditer(text)]
     for end, after in [*breaks, (len(text), len(text))]:
-        words = text[start:end].lower().split()
-        if len(words) >= min_words:
-            digest = xxhash.xxh64_intdigest(" ".join(words))
-            yield start, end, len(words), digest - (1 << 64) if digest >> 63 else digest
+        if own := text[start:end].lower().split():
+            parts.append((start, end, len(words), len(words) + len(own)))
+            words += own
         start = after
-
-
-def passage_parts(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per part: ``doc_id, part, start, end, words, digest, again``.
-
-    ``part`` numbers a document's parts; ``again`` marks digests seen earlier in it.
-    """
+    units = set()
+    for i, (_, _, first, last) in enumerate(parts):
+        after = before = i
+        while parts[after][3] - first < min_words and after + 1 < len(parts):
+            after += 1
+        while last - parts[before][2] < min_words and before:
+            before -= 1
+        units |= {(i, after), (before, i)}
+    seen = {}
+    for i, k in sorted(units):
+        (start, _, first, _), (_, end, _, last) = parts[i], parts[k]
+        if last - first >= min_words:
+            digest = xxhash.xxh64_intdigest(" ".join(words[first:last]))
+            yield start, end, first, last, digest - (1 << 64) if digest >> 63 else digest, seen.setdefault(digest, last) <= first
+
+
+def passage_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per unit of each document: ``doc_id`` and the columns of :func:`units_of`."""
     rows = texts_of(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
@@ -46,20 +61,18 @@ def passage_parts(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_
                 some = batch.slice(at, 256)
                 owner, columns = [], ([], [], [], [], [], [])
                 for i, text in enumerate(some.column(1).to_pylist()):
-                    seen = set()
-                    for part, (start, end, words, digest) in enumerate(parts_of(text, min_words)):
+                    for unit in units_of(text, min_words):
                         owner.append(i)
-                        for column, value in zip(columns, (part, start, end, words, digest, digest in seen), strict=True):
+                        for column, value in zip(columns, unit, strict=True):
                             column.append(value)
-                        seen.add(digest)
                 types = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0).take(pa.array(owner, pa.int32())), *map(pa.array, columns, types)],
-                    ["doc_id", "part", "start", "end", "words", "digest", "again"],
+                    ["doc_id", "start", "end", "first_word", "end_word", "digest", "again"],
                 )
 
     return rows.mapInArrow(
-        cut, f"doc_id {id_type}, part int, start int, end int, words int, digest long, again boolean"
+        cut, f"doc_id {id_type}, start int, end int, first_word int, end_word int, digest long, again boolean"
     )
 
 
@@ -72,19 +85,21 @@ def repeated_passages(
     array of ``start, end`` in characters of the original text, in order.  A span is a
     run of neighbouring parts that all occur earlier, with at least ``min_passage_words``
     words in all; shorter repeats, as of stock phrases, stay.  Parts under
-    ``min_part_words`` words belong to the run around them.
+    ``min_part_words`` words are compared together with their neighbours.
     """
-    parts = stored(passage_parts(docs, min_part_words, id_col, text_col), "parts")
-    first = parts.groupBy("digest").agg(
+    units = stored(passage_units(docs, min_part_words, id_col, text_col), "units")
+    first = units.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
-    first = stored(first.filter("n > 1").select("digest", "first_id"), "repeated-parts")
-    later = parts.join(first, "digest").filter("again or doc_id > first_id")
-    in_order = Window.partitionBy("doc_id").orderBy("part")
+    first = stored(first.filter("n > 1").select("digest", "first_id"), "repeated-units")
+    later = units.join(first, "digest").filter("again or doc_id > first_id")
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        later.withColumn("run", F.col("part") - F.row_number().over(in_order))
+        later.withColumn("opens", F.when(F.col("first_word") <= reached, 0).otherwise(1))
+        .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("first_word")).alias("words"))
         .filter(F.col("words") >= min_passage_words)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))

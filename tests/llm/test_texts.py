@@ -105,6 +105,21 @@ def test_repeats_within_one_document(spark):
     assert remove_repeated_passages(docs).first()["text"] == f"{passage}\n"
 
 
+def test_repeated_lists_of_short_lines_go_as_a_whole(spark):
+    rng = random.Random(7)
+    names = "\n".join(" ".join("".join(rng.choices("aeioklmnrst", k=7)).capitalize() for _ in range(2)) for _ in range(20))
+    rows = [(1, f"Guests\n{names}\nSee you there"), (2, f"One more\nline before\n{names}\nNothing else"), (3, names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert got == {1: rows[0][1], 2: "One more\nline before\n\nNothing else", 3: ""}
+
+
+def test_short_parts_that_differ_stay(spark):
+    one, two = (sentences(random.Random(i), 4) for i in (8, 9))
+    docs = spark.createDataFrame([(1, f"{one}\nPrice 5\n{two}"), (2, f"{one}\nPrice 7\n{two}")], "doc_id long, text string")
+    assert {r["text"] for r in remove_repeated_passages(docs).collect()} == {f"{one}\nPrice 5\n{two}", "\nPrice 7\n"}
+
+
 def fewest(sizes, capacity):
     """Fewest sequences, by trying every choice for the largest piece."""
     best = len(sizes)
