@@ -27,6 +27,8 @@ from logweave.operators.joins import scratch_path
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 NEVER_TEXT = set("button head iframe noscript object script select style svg template textarea title".split())
+# What a head can hold; anything else ends it, as pages may leave out its end tag.
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 ASIDE_TAGS = set("aside dialog footer form header menu nav".split())
 MAIN_TAGS = {"article", "main"}
 # Words in class, id and role attributes that tell what an element is for.
@@ -78,7 +80,13 @@ class PageParser(HTMLParser):
             self.blocks.append((self._at(), text))
             self.elements[self._at()].chars += len(text)
 
+    def _end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -120,6 +128,8 @@ class PageParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not any(self.open[t] for t in NEVER_TEXT):
             self.parts.append(data)
             if self.open["a"]:

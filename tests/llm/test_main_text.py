@@ -30,6 +30,16 @@ def test_only_the_article_stays(trees):
         assert article.startswith("<div>") or extract(page, Trees()).find(TEXT) >= 0
 
 
+def test_a_head_ends_without_its_end_tag():
+    for page in (
+        f"<html><head><title>T</title><body><article>{BODY}</article></body></html>",
+        f"<head><meta charset=utf-8><noscript><img src=x></noscript><title>T</title><article>{BODY}</article>",
+        f"<head><title>T</title><head><style>p {{}}</style></head><body><article>{BODY}</article>",
+    ):
+        assert extract(page, Trees()) == TEXT
+    assert extract("<head><title>T</title>Plain text", Trees()) == "Plain text"
+
+
 def test_broken_and_empty_pages(trees, spark):
     odd = [None, "", "plain", "</p></b>", "<", "<div>" * 3000 + "x", "<script>never closed", "<p" * 100]
     pages = spark.createDataFrame([(i, h) for i, h in enumerate(odd)], "page_id long, html string")
