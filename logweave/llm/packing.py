@@ -26,6 +26,9 @@ from logweave.llm.tables import stored, texts_of
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A text may hold this mark between documents; it is one token, whose id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
 Pattern = tuple[tuple[int, int], ...]
 
 
@@ -34,7 +37,7 @@ def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level BPE whose merge ranks are in ``ranks_file`` (base64 piece and rank per line)."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(
@@ -50,13 +53,13 @@ def token_pieces(
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+        bpe = byte_bpe(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
                 owner, piece, start, ids = [], [], [], []
                 for i, text in enumerate(some.column(1).to_pylist()):
-                    tokens = np.array([*encode(text), end_id], dtype=np.int32)
+                    tokens = np.array([*bpe.encode(text, allowed_special="all"), end_id], dtype=np.int32)
                     first = (len(tokens) - 1) % capacity + 1
                     bounds = [0, *range(first, len(tokens) + 1, capacity)]
                     for k in range(len(bounds) - 1):
