@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
-from logweave.llm import language_model, licenses, main_text, packing, repeated_passages, subwords, toxicity, vector_search
+from logweave.llm import (
+    language_model,
+    licenses,
+    main_text,
+    overlapping_texts,
+    packing,
+    repeated_passages,
+    subwords,
+    toxicity,
+    vector_search,
+)
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -41,6 +51,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near.near_duplicates(corpus_table(spark, folder, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word runs."""
+    return overlapping_texts.overlapping_texts(corpus_table(spark, folder, "documents"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names, in fixed phrases and by longer notices."""
     scanned = licenses.license_spans(corpus_table(spark, folder, "documents"))
