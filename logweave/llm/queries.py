@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweave.llm import exact_duplicates as exact
 from logweave.llm import near_duplicates as near
 from logweave.llm import (
+    collocations,
     language_model,
     licenses,
     main_text,
@@ -56,6 +57,11 @@ def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     return overlapping_texts.overlapping_texts(corpus_table(spark, folder, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(corpus_table(spark, folder, "documents"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names, in fixed phrases and by longer notices."""
     scanned = licenses.license_spans(corpus_table(spark, folder, "documents"))
