@@ -15,6 +15,7 @@ from logweave.llm import (
     overlapping_texts,
     packing,
     repeated_passages,
+    spelling_variants,
     subwords,
     toxicity,
     vector_search,
@@ -62,6 +63,11 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(corpus_table(spark, folder, "documents"))
 
 
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The form that every frequent word of the documents is most likely a variant of."""
+    return spelling_variants.spelling_variants(spelling_variants.word_counts(corpus_table(spark, folder, "documents")))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names, in fixed phrases and by longer notices."""
     scanned = licenses.license_spans(corpus_table(spark, folder, "documents"))
