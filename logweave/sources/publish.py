@@ -13,17 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from logweave.sources.versioned import exists
+from logweave.sources.versioned import exists, file_system
 
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def attempt_id() -> str:
     return uuid.uuid4().hex
 
@@ -34,11 +28,11 @@ def is_published(spark: SparkSession, out_dir: str) -> bool:
 
 def publish(spark: SparkSession, staging: str, out_dir: str) -> None:
     """Mark the finished ``staging`` folder complete and rename it to ``out_dir``."""
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, out_dir)
+    fs, src = file_system(spark, staging)
+    _, dst = file_system(spark, out_dir)
     if fs.exists(dst):
         raise FileExistsError(f"{out_dir} exists and is not a published output of this job")
-    _, marker = _fs(spark, f"{staging}/{MARKER}")
+    _, marker = file_system(spark, f"{staging}/{MARKER}")
     fs.create(marker, True).close()
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {out_dir}")
