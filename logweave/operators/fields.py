@@ -6,38 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def set_fields(hits: DataFrame, values: dict[str, str], add_missing: bool = False) -> DataFrame:
-    """Overwrite hit fields with literal text values.
+def set_fields(hits: DataFrame, values: dict[str, str | Column], add_missing: bool = False) -> DataFrame:
+    """Overwrite hit fields with texts or column expressions.
 
     A known field (a column of ``hits``) is overwritten where it holds a value;
     with ``add_missing`` it is also set where it is unknown (NULL).  Any other
     key is set in ``extras`` where that key exists, or added with
-    ``add_missing``.  Values are literal text: ``$`` and ``\\`` have no special
-    meaning.
+    ``add_missing``; each key stands there once, and one set to NULL is removed.
+    Texts are literal: ``$`` and ``\\`` have no special meaning.
     """
-    out = hits
-    extra = {}
-    for key, value in values.items():
-        if key in hits.columns:
-            c = F.col(key)
-            out = out.withColumn(key, F.when(c.isNotNull() | F.lit(add_missing), F.lit(value)).otherwise(c))
-        else:
-            extra[key] = value
-    if extra and "extras" in hits.columns:
-        keep = F.col("extras")
-        for key, value in extra.items():
-            present = F.array_contains(F.map_keys(keep), F.lit(key))
-            updated = F.map_concat(
-                F.map_filter(keep, _other_keys(key)),
-                F.create_map(F.lit(key), F.lit(value)),
-            )
-            keep = F.when(present | F.lit(add_missing), updated).otherwise(keep)
-        out = out.withColumn("extras", keep)
-    return out
-
-
-def _other_keys(key: str):
-    return lambda k, _v: k != F.lit(key)
+    new = {key: value if isinstance(value, Column) else F.lit(value) for key, value in values.items()}
+    known = {key: F.when(F.col(key).isNotNull() | F.lit(add_missing), new[key]) for key in new if key in hits.columns}
+    others = [key for key in new if key not in known]
+    if others and "extras" in hits.columns:
+        extras = F.col("extras")
+        entries = F.create_map(*(part for key in others for part in (F.lit(key), new[key].cast("string"))))
+        wanted = F.map_filter(entries, lambda k, v: v.isNotNull() & (F.lit(add_missing) | F.map_contains_key(extras, k)))
+        known["extras"] = F.map_concat(F.map_filter(extras, lambda k, _v: ~k.isin(others)), wanted)
+    return hits.withColumns(known)
 
 
 def salt_unknown_keys(df: DataFrame, key: str, buckets: int = 10_000, name: str = "salt") -> DataFrame:

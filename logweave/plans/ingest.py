@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logweave.plans.sql_fragments import CLF, REQUESTS, with_ctes
 from logweave.sources.hits import HIT_COLUMNS, LINE_KEY, invalid_hit_lines, parse_hits
 from logweave.sources.json_lines import hits_as_json_lines, round_trip_mismatches, write_text_lines
+from logweave.sources.log_files import read_log_lines
 from logweave.sources.requests import REQUEST_COLUMNS, parse_requests, rejected_lines
 from logweave.sources.tables import read_hit_lines, read_request_lines
 
@@ -53,16 +53,8 @@ def run_write_cleaned_json(spark: SparkSession, base: str, out_dir: str) -> int:
     exists), read the folder back and return the number of hits that do not
     round-trip exactly (0 when the write is faithful)."""
     hits = parse_hits(read_hit_lines(spark, base))
-    lines = hits_as_json_lines(hits)
-    write_text_lines(
-        lines.select(F.to_json(F.struct(*LINE_KEY, "line")).alias("value")), out_dir
-    )
-    back = (
-        spark.read.text(out_dir)
-        .select(F.from_json("value", "log_file string, line_no bigint, line string").alias("r"))
-        .select("r.*")
-    )
-    return round_trip_mismatches(hits, back).count()
+    write_text_lines(hits_as_json_lines(hits).select("line"), out_dir)
+    return round_trip_mismatches(hits, read_log_lines(spark, out_dir)).count()
 
 
 def hit_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -62,8 +62,41 @@ JSON_OPTIONS = {
 # Follows each line in the parsed array.  A line that closes the array itself hides it.
 END_OF_LINE = '{" end of line ":""}'
 
+# Spark's parser turns numbers with a fraction or exponent, and -0, into doubles.
+INEXACT_NUMBER = r"[:\[,]\s*(?:-0|-?[0-9]+[.eE])"
+NUMBER = r"(?<![0-9A-Za-z.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])"
 
-def json_object_list(value: Column | str) -> Column:
+
+def _needs_exact_numbers(value: Column) -> Column:
+    """Whether a line holds numbers that need :func:`_numbers_as_text`.
+
+    JSON text holds no control characters, so a line with one is left for the parser to
+    reject, and an escaped one that could be taken for a mark keeps the parser's numbers.
+    """
+    return value.rlike(INEXACT_NUMBER) & ~value.rlike(r"[\x01-\x03]|\\u000[1-3]")
+
+
+def _numbers_as_text(value: Column) -> Column:
+    """A JSON line with every number outside strings as a string that begins with U+0003.
+
+    With escaped backslashes and quotes out of the way, every second part between quotes
+    lies outside strings.
+    """
+    plain = F.replace(F.replace(value, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    marked = F.transform(
+        F.split(plain, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, NUMBER, r'"\\u0003$1"')).otherwise(part),
+    )
+    whole = F.array_join(marked, '"')
+    return F.replace(F.replace(whole, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def _marks_removed(text: Column) -> Column:
+    """Marked numbers as they were written, in a value itself and inside nested JSON text."""
+    return F.regexp_replace(F.regexp_replace(text, r"^\x03", ""), r'"\\u0003([^"]*)"', "$1")
+
+
+def _json_object_list(value: Column) -> Column:
     """The line parsed as the elements of a JSON array of objects.
 
     The line is wrapped in brackets, followed by an object that marks its end, and
@@ -73,26 +106,28 @@ def json_object_list(value: Column | str) -> Column:
     number, an array, a byte-order mark, an empty line) fails or gives other
     than two elements.  One parse, with no copy of the trimmed text.
     """
-    v = F.col(value) if isinstance(value, str) else value
+    line = F.when(_needs_exact_numbers(value), _numbers_as_text(value)).otherwise(value)
     return F.from_json(
-        F.concat(F.lit("["), v, F.lit(f",{END_OF_LINE}]")), "array<map<string,string>>", JSON_OPTIONS
+        F.concat(F.lit("["), line, F.lit(f",{END_OF_LINE}]")), "array<map<string,string>>", JSON_OPTIONS
     )
 
 
-def single_object(objects: Column) -> Column:
-    """The line's map from :func:`json_object_list` if it holds exactly one object, else NULL."""
-    marked = F.map_contains_key(F.try_element_at(objects, F.lit(2)), " end of line ")
-    return F.when((F.size(objects) == 2) & marked, F.element_at(objects, 1))
+def _single_object(objects: Column, marked: Column) -> Column:
+    """The line's map from :func:`_json_object_list` if it holds exactly one object, else NULL."""
+    ended = F.map_contains_key(F.try_element_at(objects, F.lit(2)), " end of line ")
+    only = F.when((F.size(objects) == 2) & ended, F.element_at(objects, 1))
+    return F.when(marked, F.transform_values(only, lambda _k, v: _marks_removed(v))).otherwise(only)
 
 
 def json_object_map(value: Column | str) -> Column:
     """Map of a line's top-level keys to their values as text, or NULL if the
     trimmed line is not a single JSON object.
 
-    Strings give their content, numbers and booleans their text, objects and
+    Strings give their content, numbers and booleans their text as written, objects and
     arrays compact JSON text, and JSON null a NULL value.
     """
-    return single_object(json_object_list(value))
+    v = F.col(value) if isinstance(value, str) else value
+    return _single_object(_json_object_list(v), _needs_exact_numbers(v))
 
 
 def _field(m: Column, key: str) -> Column:
@@ -105,9 +140,10 @@ def with_attrs(lines: DataFrame) -> DataFrame:
     The map is produced by a one-element ``explode`` so that the optimizer cannot
     copy the JSON parse into later filters: every line is parsed exactly once.
     """
-    others = [c for c in lines.columns]
-    parsed = lines.select(*others, F.explode(F.array(json_object_list("value"))).alias("_objects"))
-    return parsed.withColumn("attrs", single_object(F.col("_objects"))).drop("_objects")
+    value = F.col("value")
+    parts = F.struct(_json_object_list(value).alias("_objects"), _needs_exact_numbers(value).alias("_marked"))
+    parsed = lines.select(*lines.columns, F.inline(F.array(parts)))
+    return parsed.withColumn("attrs", _single_object(F.col("_objects"), F.col("_marked"))).drop("_objects", "_marked")
 
 
 def hits_from_attrs(
