@@ -2,15 +2,14 @@
 
 A visitor's hits must be seen in time order, but one visitor (an uptime probe, a
 shared kiosk) can hold a large share of all rows, so a window partitioned by
-visitor alone would put that share into a single task.  The pass below is a
-two-level scan instead:
+visitor alone would put that share into a single task.  The pass below works on
+time chunks instead:
 
-1. hits are windowed per ``(visitor, time chunk)``, giving local row numbers,
-   local predecessors and per-chunk summaries;
-2. the per-chunk summaries (one row per visitor and chunk) are windowed per
-   visitor, giving what each chunk needs from the chunks before it;
-3. the summaries are joined back on ``(visitor, chunk)``, the partitioning the
-   hits already have, so only the small side moves.
+1. an aggregation with a map-side combine sums up each ``(visitor, time chunk)``;
+2. a window per visitor over these summaries gives what each chunk needs from the
+   chunks before it;
+3. the hits are joined with the summaries on ``(visitor, chunk)`` and windowed on the
+   same key, so they are shuffled once.
 
 Hits without a visitor are spread over ``null_buckets`` partitions and get NULL
 results.  Ties in time are broken by ``(log_file, line_no)``.
@@ -48,109 +47,57 @@ def visitor_pass(
     NULL for hits without a visitor.
     """
     v = F.col(visitor)
+    if gap_ms is not None:
+        # Hits of one chunk are then never further apart than the gap.
+        chunk_ms = min(chunk_ms, max(gap_ms, 1))
     df = hits.withColumn("_vk", v).withColumn(
         "_chunk",
         F.when(v.isNotNull(), F.floor(F.col("log_ms") / F.lit(chunk_ms))).otherwise(
             -1 - unknown_key_salt(v, null_buckets)
         ),
     )
-    w = Window.partitionBy("_vk", "_chunk").orderBy(*ORDER)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    df = (
-        df.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_lprev", F.lag("log_ms").over(w))
-        .withColumn("_ccount", F.count(F.lit(1)).over(whole))
-        .withColumn("_cfirst_ms", F.first("log_ms").over(whole))
-        .withColumn("_clast_ms", F.last("log_ms").over(whole))
-    )
-    summary_cols = ["_ccount", "_cfirst_ms", "_clast_ms"]
+    # The hits feed both the summaries and the join; materialise them once in the
+    # shared checkpoint folder.
+    df = reliable_checkpoint(df)
+
+    order = F.struct(*ORDER)
+    totals = [F.count(F.lit(1)).alias("_hits"), F.min("log_ms").alias("_first_ms"), F.max("log_ms").alias("_last_ms")]
     if member:
-        df = df.withColumn("_cmember", F.first(member, ignorenulls=True).over(whole))
-        summary_cols.append("_cmember")
-    if gap_ms is not None:
-        lstart = F.col("_lprev").isNotNull() & (F.col("log_ms") - F.col("_lprev") > F.lit(gap_ms))
-        df = (
-            df.withColumn("_lstart", lstart)
-            .withColumn("_lstarts_upto", F.sum(F.col("_lstart").cast("int")).over(running))
-            .withColumn("_cstarts", F.sum(F.col("_lstart").cast("int")).over(whole))
-        )
-        summary_cols.append("_cstarts")
+        totals.append(F.min_by(F.struct(member), F.when(F.col(member).isNotNull(), order)).alias("_first_member"))
     if path:
-        df = df.withColumn("_lprev_path", F.lag(path).over(w)).withColumn(
-            "_clast_path", F.last(path).over(whole)
-        )
-        summary_cols.append("_clast_path")
-
-    # The windowed hits feed both the chunk summary and the join back; materialise
-    # them once in the shared checkpoint folder.
-    df = reliable_checkpoint(df)
-    summary = df.filter((F.col("_rn") == 1) & F.col("_vk").isNotNull()).select(
-        "_vk", "_chunk", *summary_cols
-    )
-    w2 = Window.partitionBy("_vk").orderBy("_chunk")
-    before = w2.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn(
-        "_before", F.coalesce(F.sum("_ccount").over(before), F.lit(0))
-    ).withColumn("_pc_last_ms", F.lag("_clast_ms").over(w2))
-    out_cols = ["_before", "_pc_last_ms"]
+        totals.append(F.max_by(F.struct(path), order).alias("_last_path"))
+    by_chunk = Window.partitionBy("_vk").orderBy("_chunk")
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = df.filter(v.isNotNull()).groupBy("_vk", "_chunk").agg(*totals)
+    summary = summary.withColumn("_before_ms", F.lag("_last_ms").over(by_chunk))
+    needed = [F.coalesce(F.sum("_hits").over(before), F.lit(0)).alias("_hits_before"), "_before_ms"]
     if member:
-        summary = summary.withColumn(
-            "_vmember",
-            F.first("_cmember", ignorenulls=True).over(
-                w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        )
-        out_cols.append("_vmember")
+        needed.append(F.first("_first_member", ignorenulls=True).over(whole)[member].alias("_member"))
     if gap_ms is not None:
-        first_start = F.col("_pc_last_ms").isNull() | (
-            F.col("_cfirst_ms") - F.col("_pc_last_ms") > F.lit(gap_ms)
-        )
-        summary = summary.withColumn("_first_start", first_start).withColumn(
-            "_starts_before",
-            F.coalesce(
-                F.sum(F.col("_cstarts") + F.col("_first_start").cast("int")).over(before),
-                F.lit(0),
-            ),
-        )
-        out_cols += ["_first_start", "_starts_before"]
+        starts = F.col("_before_ms").isNull() | (F.col("_first_ms") - F.col("_before_ms") > F.lit(gap_ms))
+        summary = summary.withColumn("_starts", starts)
+        needed += ["_starts", F.sum(F.col("_starts").cast("int")).over(by_chunk).alias("_session_no")]
     if path:
-        summary = summary.withColumn("_pc_last_path", F.lag("_clast_path").over(w2))
-        out_cols.append("_pc_last_path")
+        needed.append(F.lag("_last_path").over(by_chunk)[path].alias("_before_path"))
+    df = df.join(summary.select("_vk", "_chunk", *needed), ["_vk", "_chunk"], "left")
 
-    joined = df.join(summary.select("_vk", "_chunk", *out_cols), on=["_vk", "_chunk"], how="left")
+    w = Window.partitionBy("_vk", "_chunk").orderBy(*ORDER)
     known = F.col("_vk").isNotNull()
-    first_in_chunk = F.col("_rn") == 1
-    res = joined.withColumn(
-        "hit_no", F.when(known, F.col("_before") + F.col("_rn")).cast("bigint")
-    ).withColumn(
-        "prev_ms", F.when(known, F.when(first_in_chunk, F.col("_pc_last_ms")).otherwise(F.col("_lprev")))
-    )
+    df = df.withColumn("_place", F.row_number().over(w))
+    first = F.col("_place") == 1
+    new = {
+        "hit_no": (F.col("_hits_before") + F.col("_place")).cast("bigint"),
+        "prev_ms": F.when(first, F.col("_before_ms")).otherwise(F.lag("log_ms").over(w)),
+    }
     if member:
-        res = res.withColumn("visitor_member", F.when(known, F.col("_vmember")))
+        new["visitor_member"] = F.col("_member")
     if gap_ms is not None:
-        res = res.withColumn(
-            "session_start",
-            F.when(known, F.when(first_in_chunk, F.col("_first_start")).otherwise(F.col("_lstart"))),
-        ).withColumn(
-            "session_no",
-            F.when(
-                known,
-                F.col("_starts_before")
-                + F.col("_first_start").cast("int")
-                + F.col("_lstarts_upto"),
-            ).cast("int"),
-        )
+        new["session_start"] = first & F.col("_starts")
+        new["session_no"] = F.col("_session_no").cast("int")
     if path:
-        res = res.withColumn(
-            "prev_path",
-            F.when(
-                known,
-                F.when(first_in_chunk, F.col("_pc_last_path")).otherwise(F.col("_lprev_path")),
-            ),
-        )
-    return res.drop(*[c for c in res.columns if c.startswith("_")])
+        new["prev_path"] = F.when(first, F.col("_before_path")).otherwise(F.lag(path).over(w))
+    return df.select(*hits.columns, *(F.when(known, column).alias(name) for name, column in new.items()))
 
 
 def tag_first_access(hits: DataFrame, visitor: str = "visitor_id", **kw) -> DataFrame:
