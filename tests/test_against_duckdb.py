@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from logweave.plans import cleaning, geo, hit_fields, ingest, traffic, visitors, web_report
+from logweave.plans import cleaning, geo, hit_fields, ingest, journeys, traffic, visitors, web_report
 from logweave.testing import diff, duckdb_frame, rows_of, spark_rows
 
-MODULES = [cleaning, geo, hit_fields, ingest, traffic, visitors, web_report]
+MODULES = [cleaning, geo, hit_fields, ingest, journeys, traffic, visitors, web_report]
 
 STATEMENTS = {
     k[: -len("_SQL")].lower(): (getattr(m, k[: -len("_SQL")].lower()), getattr(m, k))
