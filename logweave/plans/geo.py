@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.columns import first_hop
+from logweave.functions.columns import first_hop, log_ms
 from logweave.operators import geography as geo
+from logweave.operators.visitors import visitor_pass
 from logweave.plans.common import load_hits
 from logweave.plans.sql_fragments import HITS, ipv4_sql, with_ctes
 from logweave.sources.hits import LINE_KEY
@@ -67,6 +68,18 @@ def geo_traffic(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def account_country_jumps(spark: SparkSession, base: str, within_ms: int = 3_600_000) -> DataFrame:
+    """Hits of members whose previous hit came from another country within an hour, a sign
+    of a shared or stolen account."""
+    hits = _geo_hits(spark, base, ["member_id", "log_time"]).withColumn("log_ms", log_ms("log_time"))
+    hits = hits.filter("member_id is not null and log_ms is not null and country is not null")
+    hits = visitor_pass(hits.select(*LINE_KEY, "member_id", "log_ms", "country"), visitor="member_id", path="country")
+    gap = F.col("log_ms") - F.col("prev_ms")
+    return hits.filter((F.col("country") != F.col("prev_path")) & (gap <= within_ms)).select(
+        *LINE_KEY, "member_id", "log_ms", "country", F.col("prev_path").alias("previous_country"), gap.alias("gap_ms")
+    )
+
+
 # DuckDB statements over the raw tables (registered as views under their names) that
 # state what the queries above return; the tests compare each query with its statement.
 ADD_GEOGRAPHY_SQL = (
@@ -115,3 +128,14 @@ UNMATCHED_GEOGRAPHY_SQL = (
        SELECT reasons.reason, count(r.reason) AS hits, count(DISTINCT r.client_ip) AS addresses
        FROM reasons LEFT JOIN r USING (reason) GROUP BY reasons.reason"""
 )
+
+ACCOUNT_COUNTRY_JUMPS_SQL = (
+    with_ctes(HITS)
+    + f""", g AS (SELECT log_file, line_no, member_id, log_ms, {ipv4_sql('client_ip')} AS n FROM timed),
+       m AS (SELECT g.log_file, g.line_no, g.member_id, g.log_ms, arg_max(x.country, (x.ip_start, -x.range_id)) AS country
+             FROM g JOIN ip_ranges x ON x.ip_start <= g.n AND g.n <= x.ip_end
+             WHERE member_id IS NOT NULL AND log_ms IS NOT NULL GROUP BY ALL),
+       p AS (SELECT *, lag(country) OVER w AS previous_country, log_ms - lag(log_ms) OVER w AS gap_ms
+             FROM m WINDOW w AS (PARTITION BY member_id ORDER BY log_ms, log_file, line_no))
+       SELECT * FROM p WHERE country <> previous_country AND gap_ms <= 3600000"""
+)

@@ -26,6 +26,17 @@ def backfill_member_ids(spark: SparkSession, base: str) -> DataFrame:
     return vis.backfill_member_id(hits).select(*LINE_KEY, "visitor_id", "member_id", "filled")
 
 
+def member_activity_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Members active per UTC day, their hits, and how many of these have their member id only
+    from another hit of the same visitor."""
+    hits = vis.backfill_member_id(timed_hits(spark, base, ["visitor_id", "member_id"]))
+    return hits.filter("member_id is not null").groupBy(utc_day("log_ms").alias("day")).agg(
+        F.countDistinct("member_id").alias("members"),
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if("filled").alias("backfilled_hits"),
+    )
+
+
 def visitor_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Each visitor's hits numbered in time order, with the gap since the previous hit."""
     hits = timed_hits(spark, base, ["visitor_id"])
@@ -367,3 +378,14 @@ FUNNEL_CONVERSION_SQL = (
        FROM st LEFT JOIN s1 USING (visitor_id, session_no) LEFT JOIN s2 USING (visitor_id, session_no)
             LEFT JOIN s3 USING (visitor_id, session_no) GROUP BY 1"""
 )
+
+MEMBER_ACTIVITY_DAILY_SQL = (
+    with_ctes(HITS)
+    + """, f AS (SELECT visitor_id, arg_min(member_id, (log_ms, log_file, line_no)) AS first_member FROM timed
+                 WHERE log_ms IS NOT NULL AND visitor_id IS NOT NULL AND member_id IS NOT NULL GROUP BY visitor_id),
+       m AS (SELECT log_ms, member_id AS own, coalesce(member_id, first_member) AS member
+             FROM timed LEFT JOIN f USING (visitor_id) WHERE log_ms IS NOT NULL)
+       SELECT CAST(epoch_ms(log_ms) AS DATE) AS day, count(DISTINCT member) AS members, count(*) AS hits,
+              count(*) FILTER (WHERE own IS NULL) AS backfilled_hits
+       FROM m WHERE member IS NOT NULL GROUP BY 1"""
+)
