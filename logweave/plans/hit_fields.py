@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import clock_hour_label, first_hop, log_ms, trim_ws
 from logweave.operators import filters
-from logweave.operators.joins import bounded_broadcast
+from logweave.operators.joins import bounded_broadcast, reliable_checkpoint
 from logweave.operators.ranking import global_position
 from logweave.plans.common import app_blocklist, load_hits, timed_hits
 from logweave.plans.sql_fragments import BLOCKED, HITS, with_ctes
@@ -92,7 +92,7 @@ def key_frequencies(spark: SparkSession, base: str) -> DataFrame:
             )
         ).alias("k")
     ).select("k.*")
-    counts = keyed.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("hits"))
+    counts = reliable_checkpoint(keyed.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("hits")))
     # Every hit is counted once under each of the two key names.
     total = counts.agg(F.sum("hits") / 2).scalar()
     ranked = global_position(

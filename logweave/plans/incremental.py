@@ -1,14 +1,13 @@
-"""Incremental loads: upsert tracker files into a hits table and a visitor-member map.
+"""Incremental loads: upsert tracker files into a hits table and a visitor-to-member map.
 
-Both tables are stored as Parquet folders partitioned by a hash bucket of their
-key.  A load touches only the buckets of the keys it brings: those buckets are
+Both tables are Parquet folders partitioned by a hash bucket of the collector file.  A load
+touches only the buckets of the files it brings: those buckets are
 read, merged with the new rows, materialised in the shared checkpoint folder
 and written as a new version of just those buckets (readers take each bucket's
-latest version; nothing is overwritten or deleted), so the cost of a load grows
-with the load, not with the table.  Every merge is a pure function of
-the old rows and the new rows (minimum load time, earliest member, sums over
-distinct lines), so applying loads in any order, or applying one twice, gives
-the same final table as loading everything at once.
+latest version; nothing is overwritten or deleted).  The merge is a pure function of
+the old rows and the new rows, and the map's part of a bucket is summed up from the merged
+hits of that bucket.  So applying loads in any order, applying one twice, or stopping in the
+middle of one and applying it again gives the same tables as loading everything at once.
 """
 
 from __future__ import annotations
@@ -28,11 +27,10 @@ HIT_TABLE_SCHEMA = (
     "remote_ip string, uri string, log_time string, log_ms bigint"
 )
 MANIFEST_SCHEMA = "log_file string, received_at timestamp"
-MAP_SCHEMA = (
-    "visitor_id string, member_id string, member_ms bigint, member_file string, member_line bigint, "
-    "member_ids bigint, first_ms bigint, last_ms bigint, hits bigint"
+SIGHTINGS_SCHEMA = (
+    "visitor_id string, member_id string, first_ms bigint, first_file string, first_line bigint, "
+    "last_ms bigint, hits bigint"
 )
-PAIRS_SCHEMA = "visitor_id string, member_id string"
 
 
 def _bucket(col: str, buckets: int):
@@ -58,9 +56,10 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 class HitTableLoader:
     """Upsert loads of raw tracker lines into a hits table keyed by ``(log_file, line_no)``.
 
-    Folders under ``root``: ``hits`` (the table), ``manifest`` (files already
-    applied, by ``log_file`` and ``received_at``) and ``quarantine`` (lines that
-    are not one JSON object, once each).
+    Folders under ``root``: ``hits`` (the table), ``sightings`` (hits per visitor and
+    member), ``quarantine`` (lines that are not one JSON object, once each) and
+    ``manifest`` (files applied, by ``log_file`` and ``received_at``).  The manifest is written
+    last, so a load that was stopped is applied again as a whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
@@ -68,6 +67,7 @@ class HitTableLoader:
         self.root = root
         self.buckets = buckets
         self.hits_dir = os.path.join(root, "hits")
+        self.sightings_dir = os.path.join(root, "sightings")
         self.manifest_dir = os.path.join(root, "manifest")
         self.quarantine_dir = os.path.join(root, "quarantine")
         checkpoint_dir(spark)
@@ -75,6 +75,22 @@ class HitTableLoader:
     def table(self) -> DataFrame:
         return _latest(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).drop("bucket")
 
+    def visitor_members(self) -> DataFrame:
+        """Per visitor: the member of its earliest hit with one, the number of members, first
+        and last sighting, and hits."""
+        order = F.struct("first_ms", "first_file", "first_line", "member_id")
+        seen = _latest(self.spark, self.sightings_dir, SIGHTINGS_SCHEMA)
+        visitors = seen.groupBy("visitor_id").agg(
+            F.min(F.when(F.col("member_id").isNotNull(), order)).alias("earliest"),
+            F.count_distinct("member_id").alias("member_ids"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.sum("hits").alias("hits"),
+        )
+        return visitors.select(
+            "visitor_id", F.col("earliest.member_id").alias("member_id"), "member_ids", "first_ms", "last_ms", "hits"
+        )
+
     def quarantine(self) -> DataFrame:
         """Quarantined lines, once each (a load retried after a crash may have written twice)."""
         q = "log_file string, line_no bigint, value string, reason string"
@@ -83,8 +99,8 @@ class HitTableLoader:
     def manifest(self) -> DataFrame:
         return _read(self.spark, self.manifest_dir, MANIFEST_SCHEMA).drop("bucket")
 
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Apply one load of raw lines; returns the rows it inserted (new keys only)."""
+    def load(self, lines: DataFrame) -> None:
+        """Apply raw lines of one or more loads; files applied before are skipped."""
         files = lines.select("log_file", "received_at").distinct()
         todo = files.join(bounded_broadcast(self.manifest()), ["log_file", "received_at"], "left_anti")
         lines = lines.join(bounded_broadcast(todo), ["log_file", "received_at"], "left_semi")
@@ -113,84 +129,35 @@ class HitTableLoader:
         old = _latest(self.spark, self.hits_dir, HIT_TABLE_SCHEMA).join(
             F.broadcast(touched), "bucket", "left_semi"
         )
-        inserted = new.join(old.select(*LINE_KEY), LINE_KEY, "left_anti")
         cols = ["visitor_id", "member_id", "remote_ip", "uri", "log_time", "log_ms"]
         merged = (
             old.unionByName(new)
             .groupBy(*LINE_KEY, *cols, "bucket")
             .agg(F.min("loaded_at").alias("loaded_at"))
         )
-        inserted = reliable_checkpoint(inserted)
         merged = reliable_checkpoint(merged)
         _write_buckets(merged, self.hits_dir)
+        _write_buckets(_sightings(merged), self.sightings_dir)
         bad = invalid_hit_lines(lines).drop("received_at").withColumn("bucket", _bucket("log_file", self.buckets))
         bad.write.mode("append").partitionBy("bucket").parquet(self.quarantine_dir)
         todo.withColumn("bucket", F.lit(0)).write.mode("append").partitionBy("bucket").parquet(self.manifest_dir)
-        return inserted.drop("bucket")
 
 
-class VisitorMemberMap:
-    """A per-visitor map (member id, distinct members, first and last sighting, hits) merged
-    load by load from newly inserted hits."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.buckets = buckets
-        self.map_dir = os.path.join(root, "visitor_map")
-        self.pairs_dir = os.path.join(root, "visitor_members")
-        checkpoint_dir(spark)
-
-    def table(self) -> DataFrame:
-        m = _latest(self.spark, self.map_dir, MAP_SCHEMA)
-        return m.select("visitor_id", "member_id", "member_ids", "first_ms", "last_ms", "hits")
-
-    def merge(self, new_hits: DataFrame) -> None:
-        """Merge hits never merged before (``log_file, line_no, visitor_id, member_id, log_ms``)."""
-        h = new_hits.filter(F.col("visitor_id").isNotNull() & F.col("log_ms").isNotNull())
-        order = F.struct("log_ms", "log_file", "line_no")
-        per = h.groupBy("visitor_id").agg(
-            F.min("log_ms").alias("first_ms"),
-            F.max("log_ms").alias("last_ms"),
-            F.count(F.lit(1)).alias("hits"),
-            F.min(F.when(F.col("member_id").isNotNull(), F.struct(order.alias("k"), F.col("member_id").alias("m")))).alias("_e"),
-        ).select(
-            "visitor_id", "first_ms", "last_ms", "hits",
-            F.col("_e.m").alias("member_id"), F.col("_e.k.log_ms").alias("member_ms"),
-            F.col("_e.k.log_file").alias("member_file"), F.col("_e.k.line_no").alias("member_line"),
-        ).withColumn("bucket", _bucket("visitor_id", self.buckets))
-        per = reliable_checkpoint(per)
-        touched = per.select("bucket").distinct()
-        pairs_new = h.filter(F.col("member_id").isNotNull()).select("visitor_id", "member_id").distinct()
-        pairs_new = pairs_new.withColumn("bucket", _bucket("visitor_id", self.buckets))
-        pairs = (
-            _latest(self.spark, self.pairs_dir, PAIRS_SCHEMA)
-            .join(F.broadcast(touched), "bucket", "left_semi")
-            .unionByName(pairs_new)
-            .distinct()
-        )
-        pairs = reliable_checkpoint(pairs)
-        counts = pairs.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("member_ids"))
-        old = _latest(self.spark, self.map_dir, MAP_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-        both = old.drop("member_ids").unionByName(per)
-        earliest = F.min(
-            F.when(
-                F.col("member_id").isNotNull(),
-                F.struct("member_ms", "member_file", "member_line", "member_id"),
-            )
-        )
-        merged = both.groupBy("visitor_id", "bucket").agg(
-            earliest.alias("_e"),
-            F.min("first_ms").alias("first_ms"),
-            F.max("last_ms").alias("last_ms"),
-            F.sum("hits").alias("hits"),
-        ).select(
-            "visitor_id", "bucket", F.col("_e.member_id").alias("member_id"), F.col("_e.member_ms").alias("member_ms"),
-            F.col("_e.member_file").alias("member_file"), F.col("_e.member_line").alias("member_line"),
-            "first_ms", "last_ms", "hits",
-        )
-        merged = merged.join(counts, "visitor_id", "left").withColumn(
-            "member_ids", F.coalesce("member_ids", F.lit(0)).cast("bigint")
-        )
-        merged = reliable_checkpoint(merged)
-        _write_buckets(pairs, self.pairs_dir)
-        _write_buckets(merged.select(*[c.split()[0] for c in MAP_SCHEMA.split(", ")], "bucket"), self.map_dir)
+def _sightings(hits: DataFrame) -> DataFrame:
+    """Hits of each bucket summed up by visitor and member."""
+    known = hits.filter(F.col("visitor_id").isNotNull() & F.col("log_ms").isNotNull())
+    summed = known.groupBy("bucket", "visitor_id", "member_id").agg(
+        F.min(F.struct("log_ms", *LINE_KEY)).alias("first"),
+        F.max("log_ms").alias("last_ms"),
+        F.count(F.lit(1)).alias("hits"),
+    )
+    return summed.select(
+        "visitor_id",
+        "member_id",
+        F.col("first.log_ms").alias("first_ms"),
+        F.col("first.log_file").alias("first_file"),
+        F.col("first.line_no").alias("first_line"),
+        "last_ms",
+        "hits",
+        "bucket",
+    )

@@ -18,8 +18,15 @@ from logweave.sources.versioned import exists, file_system
 MARKER = "_PUBLISHED"
 
 
-def attempt_id() -> str:
-    return uuid.uuid4().hex
+def staging_folder(out_dir: str) -> str:
+    """A fresh folder beside ``out_dir`` for one attempt."""
+    return f"{out_dir}.attempt-{uuid.uuid4().hex}"
+
+
+def unfinished(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of attempts at ``out_dir`` that were never published."""
+    fs, pattern = file_system(spark, f"{out_dir}.attempt-*")
+    return sorted(found.getPath().toString() for found in fs.globStatus(pattern) or ())
 
 
 def is_published(spark: SparkSession, out_dir: str) -> bool:
