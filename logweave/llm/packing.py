@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logweave.llm.tables import stored, texts_of
 
@@ -40,6 +41,20 @@ def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(ranks_file: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside ``ranks_file``, for another library."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
+def token_ids(ranks_file: str, text: str) -> list[int]:
+    """Ids of any text.  Splitting about a million spaces in a row is too much for the faster library."""
+    try:
+        return byte_bpe(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(
     docs: DataFrame, capacity: int, end_id: int, ranks_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -47,19 +62,20 @@ def token_pieces(
 
     Returns ``doc_id, piece, start, length, ids``.  Only the first piece of a document can
     be shorter than ``capacity``.  ``ranks_file`` is a path on the executors; without it,
-    ``byte_bpe_50k.tiktoken`` in their ``TOKENIZER_DIR`` is used.
+    ``byte_bpe_50k.tiktoken`` in their ``TOKENIZER_DIR`` is used.  The same tokenizer's JSON
+    file must lie beside it.
     """
     rows = texts_of(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = byte_bpe(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        ranks = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
                 owner, piece, start, ids = [], [], [], []
                 for i, text in enumerate(some.column(1).to_pylist()):
-                    tokens = np.array([*bpe.encode(text, allowed_special="all"), end_id], dtype=np.int32)
+                    tokens = np.array([*token_ids(ranks, text), end_id], dtype=np.int32)
                     first = (len(tokens) - 1) % capacity + 1
                     bounds = [0, *range(first, len(tokens) + 1, capacity)]
                     for k in range(len(bounds) - 1):

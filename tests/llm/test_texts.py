@@ -161,7 +161,7 @@ def test_dominating_sets_keep_the_optimum():
 
 def test_packed_documents(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [None, "", "a", "Ünïcode 漢字 🙂 don't  stop\n\n", "word " * 5000, "x" * 3000, "<|endoftext|>", "one  <|endoftext|> two", *["same"] * 50, *(f"text {i} " * i for i in range(60))]
+    texts = [None, "", "a", "Ünïcode 漢字 🙂 don't  stop\n\n", "word " * 5000, "x" * 3000, "<|endoftext|>", "one  <|endoftext|> two", "a" + " " * 1_100_000 + "b", *["same"] * 50, *(f"text {i} " * i for i in range(60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack_documents(docs, capacity=64).collect()
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
