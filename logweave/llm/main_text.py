@@ -69,6 +69,7 @@ class PageParser(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._unmark_wrappers()
 
     def _at(self) -> int:
         return self.stack[-1][1] if self.stack else 0
@@ -80,6 +81,28 @@ class PageParser(HTMLParser):
             self.blocks.append((self._at(), text))
             self.elements[self._at()].chars += len(text)
 
+    def _unmark_wrappers(self) -> None:
+        """Take the marks off elements around the article, such as ``<div class="has-sidebar">``.
+
+        The article is the main element with the most text, if that is a quarter of the page.
+        On a page without one, an element that holds a heading and half of the text is such a
+        wrapper.
+        """
+        chars = [e.chars for e in self.elements]
+        headed = [e.tag == "h1" for e in self.elements]
+        for i in range(len(self.elements) - 1, 0, -1):
+            chars[self.elements[i].parent] += chars[i]
+            headed[self.elements[i].parent] |= headed[i]
+        articles = [i for i, e in enumerate(self.elements) if e.main and not e.aside and 4 * chars[i] >= chars[0] > 0]
+        if articles:
+            at = self.elements[max(articles, key=lambda i: chars[i])].parent
+            while at > 0:
+                self.elements[at].aside = False
+                at = self.elements[at].parent
+        for i, e in enumerate(self.elements):
+            if e.tag in ("html", "body") or (not articles and headed[i] and 2 * chars[i] >= chars[0]):
+                e.aside = False
+
     def _end_head(self) -> None:
         if self.stack and self.stack[-1][0] == "head":
             self.handle_endtag("head")
@@ -94,13 +117,19 @@ class PageParser(HTMLParser):
                 self._end_block()
             return
         at = self._at()
-        if tag not in INLINE:
+        words = {w.lower() for k, v in attrs if k in ("class", "id", "role") for w in WORD.findall(v or "")}
+        if tag in INLINE and words & ASIDE_WORDS and not any(self.open[t] for t in NEVER_TEXT):
+            # Such as an advert in the middle of a sentence: judged on its own, like a block.
+            self._end_block()
+            self.elements.append(Element(tag, at, self.elements[at].depth + 1, aside=True))
+            self.elements[at].children.append(len(self.elements) - 1)
+            at = len(self.elements) - 1
+        elif tag not in INLINE:
             self._end_block()
             # A new block ends an open paragraph, and a list item ends the one before.
             if self.elements[at].tag == "p" or self.elements[at].tag == tag == "li":
                 self.handle_endtag(self.elements[at].tag)
             parent = self._at()
-            words = {w.lower() for k, v in attrs if k in ("class", "id", "role") for w in WORD.findall(v or "")}
             aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
             main = tag in MAIN_TAGS or (bool(words & MAIN_WORDS) and not aside)
             at = len(self.elements)
@@ -113,7 +142,9 @@ class PageParser(HTMLParser):
         if not self.open[tag]:
             return
         if tag in INLINE:
-            for name, _ in reversed(self.stack):
+            for name, at in reversed(self.stack):
+                if self.elements[at].tag in INLINE:
+                    self._end_block()
                 if name == tag:
                     break
                 if name not in INLINE:

@@ -30,6 +30,24 @@ def test_only_the_article_stays(trees):
         assert article.startswith("<div>") or extract(page, Trees()).find(TEXT) >= 0
 
 
+def test_marks_around_the_article_do_not_count(trees):
+    menu = '<nav><a href="/">Home</a> <a href="/a">All stories</a></nav><div class="sidebar"><article>Read this too</article></div>'
+    for wrapper in (
+        '<body class="single right-sidebar">{}</body>',
+        '<body><div class="page has-header">{}</div></body>',
+        '<body><form id="main-form" action="/">{}</form></body>',
+        '<body class="nav-open"><div id="header-wrap"><div class="content-sidebar">{}</div></div></body>',
+    ):
+        for article in (f"<article>{BODY}</article>", f'<div class="post-content">{BODY}</div>', f"<div>{BODY}</div>"):
+            assert extract(f"<html>{wrapper.format(menu + article)}</html>", trees) == TEXT
+
+
+def test_marked_parts_of_a_sentence_go(trees):
+    story = "A story with many words that go on and on. " * 6
+    page = f'<article><p>{story}One <span class="advert">Buy <b>now</b></span> two <i>three</i><a class="share-button">Share</a>.</p></article>'
+    assert extract(page, trees) == f"{story}One two three ."
+
+
 def test_a_head_ends_without_its_end_tag():
     for page in (
         f"<html><head><title>T</title><body><article>{BODY}</article></body></html>",
