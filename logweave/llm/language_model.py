@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,26 @@ END = " "
 FREQUENT = 1 / 20_000
 
 
-def _lattice(text: str, logs: dict[str, float], byte: float, longest: int) -> tuple[list[list[tuple[int, str, float]]], list[float]]:
+def piece_finder(logs: dict[str, float]) -> Automaton:
+    """Automaton that finds all pieces in a text in one pass, with their log probabilities."""
+    finder = Automaton()
+    for piece, weight in logs.items():
+        finder.add_word(piece, (len(piece), piece, weight))
+    finder.make_automaton()
+    return finder
+
+
+def _lattice(text: str, finder: Automaton, byte: float) -> tuple[list[list[tuple[int, str, float]]], list[float]]:
     """Edges ``start, piece, weight`` into each position, and the log probability of reaching it."""
-    edges, forward = [[]], [0.0]
+    edges: list[list[tuple[int, str, float]]] = [[] for _ in range(len(text) + 1)]
+    for last, (size, piece, weight) in finder.iter(text):
+        edges[last + 1].append((last + 1 - size, piece, weight))
+    forward = [0.0]
     for end in range(1, len(text) + 1):
-        into = [(start, p, logs[p]) for start in range(max(0, end - longest), end) if (p := text[start:end]) in logs]
-        if text[end - 1] not in logs:
+        into = edges[end]
+        # Longer pieces come first, so a single letter that is a piece comes last.
+        if not into or into[-1][0] != end - 1:
             into.append((end - 1, "", byte * len(text[end - 1].encode())))
-        edges.append(into)
         forward.append(_log_sum([forward[start] + weight for start, _, weight in into]))
     return edges, forward
 
@@ -43,14 +56,14 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
-def spelling_log10(word: str, logs: dict[str, float], byte: float, longest: int) -> float:
+def spelling_log10(word: str, finder: Automaton, byte: float) -> float:
     """Log10 of the probability of ``word`` over all its segmentations, by forward recursion."""
-    return _lattice(SPACE + word, logs, byte, longest)[1][-1] / math.log(10)
+    return _lattice(SPACE + word, finder, byte)[1][-1] / math.log(10)
 
 
-def add_expected_pieces(totals: dict[str, float], word: str, logs: dict[str, float], byte: float, longest: int) -> None:
+def add_expected_pieces(totals: dict[str, float], word: str, finder: Automaton, byte: float) -> None:
     """Add to ``totals`` how often each piece is expected in ``word``, over all its segmentations."""
-    edges, forward = _lattice(SPACE + word, logs, byte, longest)
+    edges, forward = _lattice(SPACE + word, finder, byte)
     share = [0.0] * len(forward)
     share[-1] = 1.0
     for end in range(len(forward) - 1, 0, -1):
@@ -62,7 +75,7 @@ def add_expected_pieces(totals: dict[str, float], word: str, logs: dict[str, flo
                     totals[piece] += part
 
 
-def fit_weights(words: DataFrame, logs: dict[str, float], byte: float, longest: int, rounds: int = 2, prior: float = 1000.0) -> dict[str, float]:
+def fit_weights(words: DataFrame, logs: dict[str, float], byte: float, rounds: int = 2, prior: float = 1000.0) -> dict[str, float]:
     """The pieces' log probabilities fitted to the distinct ``words``.
 
     The given probabilities count like ``prior`` pieces seen before.  Each round sums the
@@ -72,9 +85,10 @@ def fit_weights(words: DataFrame, logs: dict[str, float], byte: float, longest:
 
         def expect(batches: Iterator[pa.RecordBatch], now: dict[str, float] = logs) -> Iterator[pa.RecordBatch]:
             totals: dict[str, float] = defaultdict(float)
+            finder = piece_finder(now)
             for batch in batches:
                 for word in batch.column(0).to_pylist():
-                    add_expected_pieces(totals, word, now, byte, longest)
+                    add_expected_pieces(totals, word, finder, byte)
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.float64())], ["piece", "n"])
 
         found = dict(map(tuple, words.select("word").mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()))
@@ -111,14 +125,13 @@ def word_table(docs: DataFrame, training: Column, model_file: str | None = None,
 
     counted = docs.select(text_col, F.coalesce(training, F.lit(False)).alias("learn")).mapInArrow(count, "word string, count long")
     counted = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    pieces = read_pieces(model_file)
-    given, byte = log_probabilities(pieces)
-    longest = pieces.longest
-    logs = fit_weights(counted.filter((F.col("count") > 0) & (F.col("word") != END)), given, byte, longest)
+    given, byte = log_probabilities(read_pieces(model_file))
+    logs = fit_weights(counted.filter((F.col("count") > 0) & (F.col("word") != END)), given, byte)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = piece_finder(logs)
         for batch in batches:
-            spelled = [byte / math.log(10) if w == END else spelling_log10(w, logs, byte, longest) for w in batch.column(0).to_pylist()]
+            spelled = [byte / math.log(10) if w == END else spelling_log10(w, finder, byte) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled, pa.float64())], ["word", "count", "spelling"])
 
     return stored(counted.mapInArrow(spell, "word string, count long, spelling double"), "words")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.llm import queries
-from logweave.llm.language_model import add_expected_pieces, document_probabilities, spelling_log10
+from logweave.llm.language_model import add_expected_pieces, document_probabilities, piece_finder, spelling_log10
 from logweave.llm.tables import corpus_table, held_out
 
 
@@ -23,12 +23,13 @@ def segmentations(text, logs, byte):
 
 def test_spelling_sums_over_all_segmentations():
     logs = {p: math.log(0.02 * len(p)) for p in ("▁", "▁a", "a", "b", "ab", "ba", "aba", "bb")}
+    finder = piece_finder(logs)
     for word in ("a", "abba", "ababab", "aéb", "ccc", ""):
-        assert spelling_log10(word, logs, -6.0, 3) == pytest.approx(math.log10(segmentations("▁" + word, logs, -6.0)))
-    assert math.isfinite(spelling_log10("q" * 20_000, logs, -6.0, 3))
+        assert spelling_log10(word, finder, -6.0) == pytest.approx(math.log10(segmentations("▁" + word, logs, -6.0)))
+    assert math.isfinite(spelling_log10("q" * 20_000, finder, -6.0))
 
     totals = defaultdict(float)
-    add_expected_pieces(totals, "abba", logs, -6.0, 3)
+    add_expected_pieces(totals, "abba", finder, -6.0)
     assert sum(n * len(p) for p, n in totals.items()) == pytest.approx(5)
 
 
