@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
-Lexicon terms are beginnings of words.  Texts are folded before matching, so that
-look-alike letters and digits written for letters do not hide a word, and all terms are
-found in one pass by an Aho-Corasick automaton.
+Lexicon terms are words and beginnings of words.  Terms of five letters or more match every
+word that begins with them, such as plurals; shorter ones only match whole words.  Texts are folded before matching, so that look-alike
+letters and digits written for letters do not hide a word, and all terms are found in one
+pass by an Aho-Corasick automaton.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ FOLD = str.maketrans(LOOKALIKES | WRITTEN_FOR)
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "pathetic fallacy", "class clown")
 
 WORD = re.compile(r"[^\W_]+")
-SHORTEST, LONGEST = 4, 8
+# Shorter terms only match whole words: many harmless words begin with a three-letter insult.
+STEM, LONGEST_STEM = 5, 16
 # Toxic texts that a term must occur in.
 FEWEST = 3
 
@@ -42,9 +44,10 @@ def fold(text: str) -> str:
     return text.lower().translate(FOLD)
 
 
-def word_starts(text: str) -> set[str]:
-    """Beginnings of the folded text's words, from four to eight letters."""
-    return {w[:n] for w in set(WORD.findall(fold(text))) for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def terms_in(text: str) -> set[str]:
+    """The folded text's distinct words, and their beginnings from five to sixteen letters."""
+    words = set(WORD.findall(fold(text)))
+    return words | {w[:n] for w in words for n in range(STEM, min(len(w), LONGEST_STEM + 1))}
 
 
 @dataclass
@@ -85,6 +88,8 @@ class Matcher:
             start = end + 1 - size
             if start and folded[start - 1].isalnum():
                 continue
+            if size < STEM and folded[end + 1 : end + 2].isalnum():
+                continue
             if weight is None:
                 allowed.append((start, end))
             else:
@@ -97,7 +102,7 @@ class Matcher:
         return math.log1p(evidence), math.log1p(evidence * 1000 / (len(text) + 200))
 
 
-def choose_terms(rows: list[np.ndarray], terms: list[str], clean_counts: list[int], clean_docs: int, max_terms: int) -> dict[str, float]:
+def choose_terms(rows: list[np.ndarray], terms: list[str], clean_counts: list[int], clean_docs: int) -> dict[str, float]:
     """Weighted terms that mark toxic documents.
 
     ``rows`` holds each toxic document's candidates as places in ``terms``.  Terms are
@@ -111,13 +116,13 @@ def choose_terms(rows: list[np.ndarray], terms: list[str], clean_counts: list[in
     owners = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[np.argsort(held, kind="stable")]
     where = np.split(owners, np.cumsum(np.bincount(held, minlength=len(terms)))[:-1])
     need, chosen = np.ones(len(rows)), {}
-    # Of equal gains, the shortest term comes first.
-    queue = [(-float(len(where[i])), len(t), t, i) for i, t in enumerate(terms)]
+    # Of equal gains, the longest term comes first: its beginning may also begin harmless words.
+    queue, taken = [(-float(len(where[i])), -len(t), t, i) for i, t in enumerate(terms)], set()
     heapify(queue)
-    while queue and len(chosen) < max_terms:
+    while queue:
         # A gain only falls, so the best term is known once its fresh gain beats the other old ones.
         gain, size, term, i = heappop(queue)
-        if any(term.startswith(c) or c.startswith(term) for c in chosen):
+        if term in taken or any(term[:n] in chosen for n in range(STEM, len(term))):
             continue
         fresh = float(need[where[i]].sum()) * (1 - clean_counts[i] / max(1, clean_docs) * 20)
         if fresh < -gain - 1e-9:
@@ -128,6 +133,7 @@ def choose_terms(rows: list[np.ndarray], terms: list[str], clean_counts: list[in
         toxic_rate = (len(where[i]) + 0.5) / (len(rows) + 1)
         clean_rate = (clean_counts[i] + 0.5) / (clean_docs + 1)
         chosen[term] = max(0.1, math.log(toxic_rate / clean_rate))
+        taken |= {term[:n] for n in range(STEM, len(term))}
         need[where[i]] /= 2
     return chosen
 
@@ -150,7 +156,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_terms: int = 256,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -167,11 +172,11 @@ def fit_toxicity(
     sample = F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))))
     rows = stored(texts_of(docs, id_col, text_col).join(sample, "doc_id").select("toxic", "text").distinct(), "labelled-texts")
 
-    def count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(), Counter()
             for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts[toxic == 1].update(word_starts(text))
+                counts[toxic == 1].update(terms_in(text))
             terms = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)],
@@ -182,7 +187,7 @@ def fit_toxicity(
     toxic_docs, clean_docs = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic_docs:
         return ToxicityModel()
-    counts = rows.mapInArrow(count_starts, "term string, clean long, toxic long").groupBy("term").agg(
+    counts = rows.mapInArrow(count_terms, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     precise = F.col("toxic") * max(1, clean_docs) > F.col("clean") * toxic_docs * 20
@@ -190,11 +195,11 @@ def fit_toxicity(
     places = {t: i for i, t in enumerate(candidates["term"])}
 
     def candidates_in(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [places[s] for s in word_starts(t) if s in places])
+        return texts.map(lambda t: [places[s] for s in terms_in(t) if s in places])
 
     in_doc = F.pandas_udf(candidates_in, "array<int>")
     toxic_rows = [np.array(r[0], dtype=np.int32) for r in rows.filter("toxic = 1").select(in_doc("text")).toLocalIterator()]
-    model = ToxicityModel(choose_terms(toxic_rows, list(places), candidates["clean"].tolist(), clean_docs, max_terms))
+    model = ToxicityModel(choose_terms(toxic_rows, list(places), candidates["clean"].tolist(), clean_docs))
     if not model.weights:
         return model
 

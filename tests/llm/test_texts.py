@@ -52,6 +52,39 @@ def test_a_term_needs_as_many_texts_in_a_small_table(spark):
     assert [t[:4] for t in fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).weights] == ["vile"]
 
 
+def test_words_that_begin_like_insults_are_harmless(spark):
+    # The insults are made-up labels for the test.
+    rng = random.Random(8)
+    plain, insults = [f"word{i}" for i in range(200)], ["pathetic", "worthless", "moron", "zug"]
+    rows = [(" ".join([*rng.choices(plain, k=30), *([insults[i % 4]] if i < 60 else [])]), int(i < 60)) for i in range(400)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert set(model.weights) == set(insults)
+    texts = ["The path is closed.", "Ein Wort.", "Flights to Morocco.", "Zugang zum Bahnhof", "You z-u-g", "You ZUG!", "Two m0rons", "zug " * 100_000, "x" * 10**6]
+    rows = spark.createDataFrame([(t, 1) for t in texts], "text string, score int")
+    scores = rows.select(toxicity_score(model, rows["text"])).collect()
+    assert [r[0] >= 0.5 for r in scores] == [False] * 5 + [True] * 3 + [False]
+
+
+def slow_matches(weights, text):
+    """Every term looked up at every place."""
+    found = {}
+    for at in range(len(text)):
+        for term, weight in weights.items():
+            after = text[at + len(term) : at + len(term) + 1]
+            if text.startswith(term, at) and not (at and text[at - 1].isalnum()) and (len(term) >= 5 or not after.isalnum()):
+                found[at] = max(weight, found.get(at, 0))
+    return found
+
+
+def test_matches_equal_a_search_of_every_place():
+    rng = random.Random(9)
+    for _ in range(200):
+        weights = {"".join(rng.choices("ab", k=rng.randint(1, 7))): rng.random() for _ in range(8)}
+        text = "".join(rng.choices("aabb .", k=80))
+        assert dict(ToxicityModel(weights, exceptions=()).matcher().matches(text)) == slow_matches(weights, text)
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
