@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.key_filter import key_filter, may_hold
 from logweave.llm.tables import stored, texts_of
 
 # A part ends at a line break, after a sentence's end, and before a capitalised word, because
@@ -50,8 +53,13 @@ def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, in
             yield start, end, first, last, digest - (1 << 64) if digest >> 63 else digest, seen.setdefault(digest, last) <= first
 
 
-def passage_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per unit of each document: ``doc_id`` and the columns of :func:`units_of`."""
+def passage_units(
+    docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text", among: Broadcast | None = None
+) -> DataFrame:
+    """One row per unit of each document: ``doc_id`` and the columns of :func:`units_of`.
+
+    With a key filter in ``among``, only units whose digest it may hold.
+    """
     rows = texts_of(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
@@ -66,10 +74,14 @@ def passage_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_
                         for column, value in zip(columns, unit, strict=True):
                             column.append(value)
                 types = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
-                yield pa.RecordBatch.from_arrays(
+                units = pa.RecordBatch.from_arrays(
                     [some.column(0).take(pa.array(owner, pa.int32())), *map(pa.array, columns, types)],
                     ["doc_id", "start", "end", "first_word", "end_word", "digest", "again"],
                 )
+                if among is not None:
+                    digests = np.array(columns[4], dtype=np.int64).view(np.uint64)
+                    units = units.filter(pa.array(may_hold(among.value, digests)))
+                yield units
 
     return rows.mapInArrow(
         cut, f"doc_id {id_type}, start int, end int, first_word int, end_word int, digest long, again boolean"
@@ -86,13 +98,16 @@ def repeated_passages(
     run of neighbouring parts that all occur earlier, with at least ``min_passage_words``
     words in all; shorter repeats, as of stock phrases, stay.  Parts under
     ``min_part_words`` words are compared together with their neighbours.
+
+    Texts are cut twice: first for the digests alone, then for the places of the units
+    that repeat, so that most units never leave their task with more than a digest.
     """
-    units = stored(passage_units(docs, min_part_words, id_col, text_col), "units")
-    first = units.groupBy("digest").agg(
+    first = passage_units(docs, min_part_words, id_col, text_col).groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
     first = stored(first.filter("n > 1").select("digest", "first_id"), "repeated-units")
-    later = units.join(first, "digest").filter("again or doc_id > first_id")
+    repeated = passage_units(docs, min_part_words, id_col, text_col, key_filter(first, "digest"))
+    later = repeated.join(first, "digest").filter("again or doc_id > first_id")
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
