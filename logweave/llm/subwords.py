@@ -1,90 +1,87 @@
-"""SentencePiece encoding as joins: a lattice of known pieces per word, folded into ids.
+"""SentencePiece encoding: neighbouring pieces of each word merged in the order of their scores.
 
-No piece spans the start of a word, so texts are cut there and every distinct word is
-encoded once.  Its substrings are joined to the piece table, and the pieces found form
-the word's lattice.  The models at hand are merge models: their segmentation is not the
-best-scoring path but what remains after merging neighbours in the order of their scores,
-which a higher-order aggregate carries out on the lattice.
+No piece spans the start of a word, so texts are cut there and a task encodes a word that
+it meets again only once.  The models at hand are merge models: their segmentation is not
+the best-scoring path but what remains when no two neighbours form a piece any more.
+Every text is encoded where it is read, so nothing is shuffled or stored on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from array import array
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.pieces import SPACE, model_path, read_pieces
-from logweave.llm.tables import stored, texts_of
+from logweave.llm.pieces import SPACE, Pieces, model_path, read_pieces
+from logweave.llm.tables import texts_of
 
-# Longer words are rare; the library encodes them, as a fold's work grows with the square of the length.
-LONGEST_WORD = 48
-# Words with at least this share of all words are joined by broadcast; there are at most 20,000.
-FREQUENT = 1 / 20_000
+# A task keeps the ids of at most this many words, none longer than LONGEST_KEPT.
+KEPT_WORDS = 1 << 19
+LONGEST_KEPT = 48
 
 
-def words_in(text: Column) -> Column:
+def words_in(text: str) -> list[str]:
     """The text cut before each run of spaces, with spaces written as in the piece table."""
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.regexp_extract_all(marked, F.lit(f"{SPACE}+[^{SPACE}]*"), F.lit(0)))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _merged(size: Column, edges: Column) -> Column:
-    """Cuts that remain when neighbours are merged, highest score and then leftmost first."""
-
-    def merge(cuts: Column, _: Column) -> Column:
-        def joins_neighbours(e: Column) -> Column:
-            at = F.array_position(cuts, e["start"]).cast("int")
-            return (at > 0) & (F.get(cuts, at + 1) == e["end"])
-
-        best = F.array_max(F.transform(F.filter(edges, joins_neighbours), lambda e: F.struct(e["score"], -e["start"], e["end"])))
-        return _let(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= -b["col2"]) | (c >= b["end"]))))
-
-    return F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), merge)
-
-
-def encode_words(words: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``word, ids`` for distinct words that start with the space mark."""
-    spark, pieces = words.sparkSession, read_pieces(model_file)
-    # The vocabulary, which has a fixed size.
-    table = F.broadcast(spark.createDataFrame([(p, i, pieces.scores[p]) for p, i in pieces.ids.items()], "piece string, id int, score double"))
-    size = F.char_length("word")
-    # Dealt by word first: words are much smaller than their edges, which then stay in place.
-    short = words.filter(size <= LONGEST_WORD).repartition("word")
-    starts = short.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(size, F.col("start") + pieces.longest))).alias("end"))
-    found = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece")
-    edge = F.struct("start", "end", "score", "id")
-    lattice = found.groupBy("word").agg(
-        F.collect_list(edge).alias("edges"), F.collect_list(F.when(F.col("end") - F.col("start") > 1, edge)).alias("merges")
-    )
-    cuts = _merged(size, F.col("merges"))
-
-    def ids_between(start: Column, end: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))
-        # A character without a piece becomes its bytes, whose ids follow each other.
-        code = F.hex(F.encode(F.substring(F.col("word"), start + 1, F.lit(1)), "UTF-8"))
-        in_bytes = F.transform(
-            F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)),
-            lambda i: F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + pieces.byte_ids[0],
-        )
-        return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(in_bytes)
-
-    ids = F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda i: ids_between(F.get("cuts", i - 1), F.get("cuts", i))))
-
-    def by_library(long: pd.Series) -> pd.Series:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path(model_file))
-        return long.map(lambda w: model.encode(w[1:]))
-
-    long = words.filter(size > LONGEST_WORD).select("word", F.pandas_udf(by_library, "array<int>")("word").alias("ids"))
-    return lattice.withColumn("cuts", cuts).select("word", ids.alias("ids")).unionByName(long)
+    text = text.replace(SPACE, " ")
+    if not text or text[0] == " " or "  " in text:
+        return re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else []
+    return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
+
+
+def word_ids(word: str, pieces: Pieces) -> bytes:
+    """Piece ids of ``word``: neighbours are merged, highest score and then leftmost first."""
+    scores, size = pieces.scores, len(word)
+    # Each part stands at its first character; a part that was merged away is empty.
+    parts, before, after = list(word), list(range(-1, size - 1)), list(range(1, size + 1))
+    merges = [(-scores[pair], at, pair) for at, pair in enumerate(map(str.__add__, word, word[1:])) if pair in scores]
+    heapify(merges)
+    while merges:
+        _, at, merged = heappop(merges)
+        right = after[at]
+        # One of the two may have been merged with another neighbour since.
+        if not parts[at] or right == size or len(parts[at]) + len(parts[right]) != len(merged):
+            continue
+        parts[at], parts[right], after[at] = merged, "", after[right]
+        if after[at] < size:
+            before[after[at]] = at
+            pair = merged + parts[after[at]]
+            if pair in scores:
+                heappush(merges, (-scores[pair], at, pair))
+        if before[at] >= 0:
+            pair = parts[before[at]] + merged
+            if pair in scores:
+                heappush(merges, (-scores[pair], before[at], pair))
+    ids = array("i")
+    for part in filter(None, parts):
+        if part in pieces.ids:
+            ids.append(pieces.ids[part])
+        else:
+            # A character without a piece becomes its bytes.
+            ids.extend([pieces.byte_ids[b] for b in part.encode()])
+    return ids.tobytes()
+
+
+class WordIds(dict):
+    """Ids by word, found when a word is first asked for."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        ids = word_ids(word, self.pieces)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,19 +91,20 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str
     text has no ids; repeated rows are encoded once each; null ids stay null; an empty
     table gives no rows; other columns are ignored.
     """
+    pieces = read_pieces(model_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordIds(pieces)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.slice(at, 1000)
+                ids = [b"".join(map(known.__getitem__, words_in(text))) for text in some.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays([some.column(0), lists], ["doc_id", "ids"])
+
     texts = texts_of(docs, id_col, text_col)
-    rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_in(F.col("text")).alias("words")), "document-words")
-    counts = stored(rows.select(F.explode("words").alias("word")).groupBy("word").count(), "distinct-words")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    encoded = stored(encode_words(counts.select("word"), model_file).join(counts, "word"), "encoded-words")
-    frequent = F.col("count") >= max(1, total * FREQUENT)
-    common, rare = F.broadcast(encoded.filter(frequent).drop("count")), encoded.filter(~frequent).drop("count")
-    places = rows.select("row", "doc_id", F.posexplode("words").alias("place", "word"))
-    looked_up = places.join(common, "word").unionByName(places.join(common, "word", "left_anti").join(rare, "word"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "ids")))
-    whole = looked_up.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(in_order, lambda w: w["ids"])).alias("ids"))
-    empty = rows.filter(F.size("words") == 0).select("doc_id", F.array().cast("array<int>").alias("ids"))
-    return whole.select("doc_id", "ids").unionByName(empty)
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode(ids: Column, model_file: str | None = None) -> Column:

@@ -23,3 +23,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, data_dir):
     for have, want in zip(got, expected, strict=True):
         assert have == want
     assert encode_documents(docs.limit(0)).count() == 0
+
+
+def test_texts_are_encoded_where_they_are_read(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    encoded = encode_documents(spark.range(3).selectExpr("id AS doc_id", "'some words' AS text"))
+    assert encoded.count() == 3
+    assert set(os.listdir(folder)) == before
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
