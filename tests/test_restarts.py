@@ -73,6 +73,10 @@ STREAMS = {
         lambda source, d, ck: jobs.start_hourly_counts(source, f"{d}/state", f"{d}/emitted", ck, {"availableNow": True}),
         lambda spark, d: jobs.read_hourly_counts(spark, f"{d}/state"),
     ),
+    "first visits": (
+        lambda source, d, ck: jobs.start_first_access(source, f"{d}/tagged", ck, {"availableNow": True}),
+        lambda spark, d: jobs.read_first_access(spark, f"{d}/tagged"),
+    ),
 }
 
 
