@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import clock_hour_label, first_hop, ipv4_number, log_ms, referer_host
 from logweave.operators.filters import drop_static_assets
 from logweave.operators.geography import strip_city_suffix
-from logweave.sources.hits import parse_hits
+from logweave.sources.hits import HIT_COLUMNS, hits_from_attrs, parse_hits, with_attrs
 from logweave.sources.requests import parse_requests, rejected_lines
 from tests.helpers import lines
 
@@ -171,3 +171,16 @@ def test_one_object_per_line(spark):
     values = ['{"unique":"a"}{"unique":"b"}', '{"unique":"a"} }', '{"unique":"a"},{"unique":"b"}', '{"unique":"ok"}']
     hits = parse_hits(lines(spark, values)).collect()
     assert [h["visitor_id"] for h in hits] == ["ok"]
+
+
+def test_fields_are_the_same_however_many_are_taken(spark):
+    # Lines made up for the test.
+    values = ['{"unique":"a","userid":"-","status":200,"os":"","x":"1"}', '{"responseTime":0.50,"uri":"/p","os":null}', "no hit"]
+    rows = spark.createDataFrame([("f", n, v) for n, v in enumerate(values)], "log_file string, line_no bigint, value string")
+    parsed = with_attrs(rows)
+    many = {r["line_no"]: r for r in hits_from_attrs(parsed, columns=[*HIT_COLUMNS, "extras"]).collect()}
+    for some in (HIT_COLUMNS[:8], HIT_COLUMNS[8:16], HIT_COLUMNS[16:]):
+        few = hits_from_attrs(parsed, columns=some).collect()
+        assert len(few) == 3 and all(r[name] == many[r["line_no"]][name] for r in few for name in some)
+    assert [many[0][c] for c in ("visitor_id", "member_id", "status", "os", "extras")] == ["a", None, "200", None, {"x": "1"}]
+    assert (many[1]["response_time"], many[1]["uri"], many[2]["uri"]) == ("0.50", "/p", None)
