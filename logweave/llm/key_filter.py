@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
@@ -33,3 +36,14 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``hashes`` may be in the set."""
     place = hashes & np.uint64((1 << BITS) - 1)
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def may_have_key(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+    """Function of a column of 64-bit hashes: whether each may be among those in ``column`` of ``keys``."""
+    table = key_filter(keys, column)
+
+    @F.pandas_udf("boolean")
+    def found(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(table.value, hashes.to_numpy().view(np.uint64)))
+
+    return found

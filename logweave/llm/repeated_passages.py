@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.key_filter import key_filter, may_hold
+from logweave.llm.key_filter import key_filter, may_have_key, may_hold
 from logweave.llm.tables import stored, texts_of
 
 # A part ends at a line break, after a sentence's end, and before a capitalised word, because
@@ -135,8 +135,12 @@ def remove_repeated_passages(
     """
     spans = stored(repeated_passages(docs, min_passage_words, min_part_words, id_col, text_col), "spans")
     spans = spans.withColumnsRenamed({"doc_id": "_spans_of", "removed": "_removed"})
-    joined = docs.join(spans, docs[id_col] == spans["_spans_of"], "left")
     nothing = F.array().cast("array<struct<start:int,end:int>>")
+    # Only texts that may lose something are shuffled to their spans.
+    changes = may_have_key(spans.select(F.xxhash64("_spans_of").alias("key")), "key")
+    changed = docs.filter(changes(F.xxhash64(id_col)))
+    unchanged = docs.filter(~changes(F.xxhash64(id_col))).withColumn("removed", nothing)
+    joined = changed.join(spans, changed[id_col] == spans["_spans_of"], "left")
     whole = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
     rest = F.struct(F.length(text_col).alias("start"), F.length(text_col).alias("end"))
     edges = F.concat(F.array(whole), F.col("_removed"), F.array(rest))
@@ -147,4 +151,5 @@ def remove_repeated_passages(
         ),
     )
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))
-    return joined.withColumns({text_col: text, "removed": F.coalesce("_removed", nothing)}).drop("_spans_of", "_removed")
+    cut = joined.withColumns({text_col: text, "removed": F.coalesce("_removed", nothing)}).drop("_spans_of", "_removed")
+    return unchanged.unionByName(cut)

@@ -132,6 +132,21 @@ def test_pasted_passages_go_and_the_first_stays(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    passage = sentences(random.Random(4), 5)
+    ids = random.Random(5).sample(range(1000), 60)
+    rows = [(i, f"own {i}") for i in ids] + [(1000, passage), (1001, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = [(r["doc_id"], r["text"]) for r in remove_repeated_passages(docs).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # A shuffle would sort them by the hash of their id.
+    assert got == [*rows[:-1], (1001, "")]
+
+
 def test_repeats_within_one_document(spark):
     passage = sentences(random.Random(3), 5)
     docs = spark.createDataFrame([(1, f"{passage}\n{passage}")], "doc_id long, text string")
