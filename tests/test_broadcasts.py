@@ -1,5 +1,7 @@
 """What the joins of streams send to the tasks in every micro-batch (rows made up for the tests)."""
 
+from logweave.operators.filters import drop_blocked_ips
+from logweave.operators.geography import add_geography
 from logweave.streaming import jobs
 from tests.helpers import T0
 
@@ -16,3 +18,22 @@ def test_watermarks_are_broadcast_by_number(spark, capsys):
     marked = jobs._with_watermarks(hits, None, 2)
     assert BY_NUMBER in plan(marked, capsys)
     assert sorted((r["log_ms"], r["_wm"]) for r in marked.collect()) == [(3, 7), (5, None), (9, None)]
+
+
+def test_blocked_addresses_are_broadcast_by_number(spark, capsys):
+    hits = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1, 10.0.0.2",), ("10.0.0.2",), (None,)], "remote_ip string")
+    blocked = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1",), (None,)], "address string")
+    kept = drop_blocked_ips(hits, blocked)
+    assert BY_NUMBER in plan(kept, capsys)
+    assert [r[0] for r in kept.collect()] == ["10.0.0.1, 10.0.0.2", "10.0.0.2", None]
+
+
+def test_many_ranges_are_not_broadcast(spark, capsys):
+    hits = spark.createDataFrame([("0.0.0.7",), ("0.0.1.7",), (None,)], "client_ip string")
+    ranges = spark.createDataFrame(
+        [(1, 0, 9, "A", "B", "C"), (2, 10, 99, "D", "E", "F")],
+        "range_id long, ip_start long, ip_end long, country string, province string, city string",
+    )
+    placed = add_geography(hits, ranges, broadcast_rows=1)
+    assert "BroadcastExchange" not in plan(placed, capsys)
+    assert {(r["client_ip"], r["country"]) for r in placed.collect()} == {("0.0.0.7", "A"), ("0.0.1.7", None), (None, None)}
