@@ -60,6 +60,24 @@ def test_a_stopped_load_is_applied_again_as_a_whole(spark, monkeypatch, tmp_path
     assert tables(stopped) == tables(clean)
 
 
+def test_a_load_of_new_files_leaves_earlier_files_alone(spark, tmp_path, loads):
+    loader = HitTableLoader(spark, str(tmp_path / "table"), buckets=1)
+    late = lines(spark, [hit(unique="a"), hit(unique="c")], "n1/20240304-10.log", T0 + dt.timedelta(days=3))
+    late = late.withColumn("line_no", late.line_no + 3)
+
+    def written():
+        newest = max(Path(loader.hits_dir).glob("version=*"))
+        return spark.read.parquet(str(newest)).count()
+
+    counts = []
+    for load in (*loads, late, late):
+        loader.load(load)
+        counts.append(written())
+    # The late lines are merged with the two hits of their file; their second load changes nothing.
+    assert counts == [2, 2, 2, 4, 4]
+    assert loader.table().count() == 8 and len(list(Path(loader.hits_dir).glob("version=*"))) == 4
+
+
 STREAMS = {
     "ingest": (
         lambda source, d, ck: jobs.start_ingest_hits(source, f"{d}/hits", f"{d}/bad", ck, {"availableNow": True}),
