@@ -64,6 +64,13 @@ def test_a_second_cleaning_replaces_derived_keys(spark, tables, tmp_path):
     assert write_cleaned_lines(lines(spark, []), *tables, third).count() == 0
 
 
+def test_only_named_columns_are_stored_beside_the_text(spark, tables, tmp_path):
+    raw = lines(spark, [hit(unique="v1", logTime=str(ms(10, 1)), coupon="c")])
+    kept = write_cleaned_lines(raw, *tables, str(tmp_path / "out"), columns=["log_ms", "line"])
+    assert kept.columns == ["log_ms", "line"]
+    assert [r["line"] for r in kept.collect()] == [r["value"] for r in read_log_lines(spark, str(tmp_path / "out")).collect()]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recleaned_logs_equal_cleaned_ones(spark, data_dir, scale):
     base = os.path.join(data_dir, scale)
