@@ -7,6 +7,7 @@ import pytest
 
 from logweave.plans import cleaning, incremental
 from logweave.plans.incremental import HitTableLoader
+from logweave.sources.tables import SCHEMAS, table_path
 from logweave.streaming import jobs, sinks
 from logweave.streaming.sources import line_stream
 from tests.helpers import T0, hit, lines, ms
@@ -142,3 +143,15 @@ def test_folders_of_stopped_cleaning_runs_are_reported(spark, data_dir, monkeypa
     left = cleaning.run_clean_hit_logs_restartable(spark, base, out)
     assert len(left) == 1 and left[0].split(":")[-1].startswith(f"{out}.attempt-")
     assert spark.read.parquet(out).count() == cleaning.clean_hit_logs(spark, base).count()
+
+
+def test_a_chunk_that_was_loaded_again_is_published_once(spark, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "clean")
+    values = [hit(unique="a", logTime=str(ms(10, 0))), hit(unique="b", logTime=str(ms(10, 5)))]
+    again = lines(spark, values[:1], received_at=T0 + dt.timedelta(hours=1))
+    lines(spark, values).union(again).write.parquet(table_path(base, "hit_lines"))
+    for name in ("ip_ranges", "blocked_addresses"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(base, name))
+    cleaning.run_clean_hit_logs_restartable(spark, base, out)
+    found = spark.read.parquet(out).select("line_no", "visitor_id", "first_access").collect()
+    assert sorted(map(tuple, found)) == [(1, "a", 1), (2, "b", 1)]
